@@ -81,9 +81,7 @@ def ghost_rate(users: DataFrame, product_events: DataFrame) -> DataFrame:
     out = flags.groupBy("acquisition_channel").agg(
         F.count_if(~F.col("active")).alias("ghost_users"), F.count("user_id").alias("total_users")
     )
-    return out.withColumn("ghost_pct", pct(F.col("ghost_users"), F.col("total_users"))).orderBy(
-        F.desc("ghost_pct")
-    )
+    return out.withColumn("ghost_pct", pct(F.col("ghost_users"), F.col("total_users")))
 
 
 def activation_rate(
@@ -99,7 +97,7 @@ def activation_rate(
     )
     return out.withColumn(
         "activation_rate_pct", pct(F.col("activated_users"), F.col("total_users"))
-    ).orderBy(F.desc("activation_rate_pct"))
+    )
 
 
 def activation_summary(users: DataFrame, product_events: DataFrame) -> DataFrame:
@@ -125,9 +123,7 @@ def activation_by_cohort(users: DataFrame, product_events: DataFrame) -> DataFra
         F.count_if(F.col("activated")).alias("activated_users"),
         F.count_if(~F.col("active")).alias("ghost_users"),
     )
-    return out.withColumn("activation_rate_pct", pct(F.col("activated_users"), F.col("users"))).orderBy(
-        "cohort_month"
-    )
+    return out.withColumn("activation_rate_pct", pct(F.col("activated_users"), F.col("users")))
 
 
 def event_frequency(product_events: DataFrame) -> DataFrame:
@@ -135,7 +131,6 @@ def event_frequency(product_events: DataFrame) -> DataFrame:
     return (
         product_events.groupBy("event_type")
         .agg(F.count_distinct("event_id").alias("events"))
-        .orderBy(F.desc("events"))
     )
 
 
@@ -167,7 +162,6 @@ def feature_usage_by_plan(
             F.sum("integration_events").alias("integration_events"),
             F.sum("export_events").alias("export_events"),
         )
-        .orderBy(F.desc("integration_events"))
     )
 
 
@@ -176,7 +170,6 @@ def monthly_active_users(product_events: DataFrame) -> DataFrame:
     return (
         product_events.groupBy(month_start("event_timestamp").alias("month"))
         .agg(F.count_distinct("user_id").alias("mau"))
-        .orderBy("month")
     )
 
 
@@ -185,7 +178,6 @@ def weekly_active_users(product_events: DataFrame) -> DataFrame:
     return (
         product_events.groupBy(week_start("event_timestamp").alias("week"))
         .agg(F.count_distinct("user_id").alias("wau"))
-        .orderBy("week")
     )
 
 
@@ -201,7 +193,7 @@ def daily_active_users(product_events: DataFrame) -> DataFrame:
     out = daily.join(monthly, month_start("activity_date") == F.col("_month"))
     return out.select(
         "activity_date", "dau", "mau", pct(F.col("dau"), F.col("mau")).alias("stickiness_pct")
-    ).orderBy("activity_date")
+    )
 
 
 def approx_monthly_active_users(product_events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -214,7 +206,6 @@ def approx_monthly_active_users(product_events: DataFrame, rsd: float = 0.01) ->
         product_events.where(F.col("user_id").isNotNull())
         .groupBy(month_start("event_timestamp").alias("month"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("mau_estimate"))
-        .orderBy("month")
     )
 
 

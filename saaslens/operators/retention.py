@@ -55,7 +55,6 @@ def cancellation_reasons(subscriptions: DataFrame, plans: DataFrame) -> DataFram
         canceled.join(F.broadcast(plans.select("plan_id", "plan_name")), "plan_id")
         .groupBy("plan_name", "cancellation_reason")
         .agg(F.count_distinct("subscription_id").alias("cnt"))
-        .orderBy(F.asc_nulls_last("plan_name"), F.desc("cnt"))
     )
 
 
@@ -69,7 +68,7 @@ def cancellation_reason_share(subscriptions: DataFrame) -> DataFrame:
     total = F.sum("cnt").over(Window.partitionBy())  # one row per reason
     return counts.select(
         "cancellation_reason", "cnt", pct(F.col("cnt"), total).alias("pct_of_cancellations")
-    ).orderBy(F.desc("cnt"))
+    )
 
 
 def cohort_retention(
@@ -117,7 +116,7 @@ def cohort_retention(
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
         F.col("retained_users").cast("bigint").alias("retained_users"),
         pct(F.col("retained_users"), F.col("cohort_size")).alias("retention_pct"),
-    ).orderBy("cohort_month", "month_number")
+    )
 
 
 def churn_by_support_contact(subscriptions: DataFrame, support_tickets: DataFrame) -> DataFrame:
@@ -199,7 +198,7 @@ def churn_by_early_engagement(
     )
     return out.select(
         "engagement_tier", "users", pct(F.col("_churned"), F.col("users")).alias("churn_rate_pct")
-    ).orderBy("engagement_tier")
+    )
 
 
 def lifetime_event_counts(users: DataFrame, product_events: DataFrame) -> DataFrame:
@@ -248,7 +247,7 @@ def engagement_tiers(
         "users",
         money_mean(F.col("_mrr"), F.col("_n"), 14).alias("avg_mrr"),
         pct(F.col("_churned"), F.col("users")).alias("churn_rate_pct"),
-    ).orderBy(F.desc("avg_mrr"))
+    )
 
 
 def churn_features(
@@ -307,7 +306,7 @@ def win_back_users(subscriptions: DataFrame) -> DataFrame:
     )
     return out.select(
         "month", "win_backs", "users", "won_back_mrr", half_up_ratio(F.col("_gap"), F.col("_gaps"), 1, 8).alias("avg_gap_days")
-    ).orderBy("month")
+    )
 
 
 def plan_transition_matrix(subscriptions: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def mrr_trend(subscriptions: DataFrame) -> DataFrame:
     )
     return running.where((F.col("is_probe") == 1) & (F.col("segments") > 0)).select(
         month_start("d").alias("month"), F.col("mrr").cast(AMOUNT).alias("mrr")
-    ).orderBy("month")
+    )
 
 
 def _month_changes(subs: DataFrame, *keys) -> DataFrame:
@@ -130,7 +130,7 @@ def mrr_month_end(subscriptions: DataFrame) -> DataFrame:
         F.coalesce(F.sum("v").over(w), F.lit(0)).cast(AMOUNT).alias("mrr"),
         F.coalesce(F.sum("c").over(w), F.lit(0)).cast("bigint").alias("active_segments"),
         F.coalesce(F.sum("u").over(w), F.lit(0)).cast("bigint").alias("active_users"),
-    ).orderBy("month")
+    )
 
 
 def revenue_cohort_retention(users: DataFrame, subscriptions: DataFrame, max_month: int = RETENTION_MONTHS) -> DataFrame:
@@ -167,7 +167,7 @@ def revenue_cohort_retention(users: DataFrame, subscriptions: DataFrame, max_mon
         "cohort_mrr",
         "base_mrr",
         half_up_ratio(cents(F.col("cohort_mrr")) * 100, cents(F.col("base_mrr")), 1, 12).alias("nrr_pct"),
-    ).orderBy("cohort_month", "month_number")
+    )
 
 
 def new_mrr(subscriptions: DataFrame) -> DataFrame:
@@ -176,7 +176,6 @@ def new_mrr(subscriptions: DataFrame) -> DataFrame:
     return (
         first.groupBy(month_start("start_date").alias("month"))
         .agg(F.sum("mrr").cast(AMOUNT).alias("new_mrr"))
-        .orderBy("month")
     )
 
 
@@ -201,7 +200,6 @@ def expansion_contraction(subscriptions: DataFrame) -> DataFrame:
             F.sum(F.when(diff > 0, diff)).cast("decimal(21,2)").alias("expansion_mrr"),
             F.sum(F.when(diff < 0, diff)).cast("decimal(21,2)").alias("contraction_mrr"),
         )
-        .orderBy("month")
     )
 
 
@@ -217,7 +215,6 @@ def churned_mrr(subscriptions: DataFrame, dated_by: str = "start_date") -> DataF
     return (
         canceled.groupBy(month_start(dated_by).alias("month"))
         .agg(F.sum("mrr").cast(AMOUNT).alias("churned_mrr"))
-        .orderBy(F.asc_nulls_last("month"))
     )
 
 
@@ -247,7 +244,6 @@ def mrr_waterfall(subscriptions: DataFrame) -> DataFrame:
         .where(F.col("x").isNotNull())
         .groupBy(F.col("x.month").alias("month"), F.col("x.mrr_type").alias("mrr_type"))
         .agg(F.sum("x.amount").cast("decimal(21,2)").alias("amount"))
-        .orderBy(F.asc_nulls_last("month"), "mrr_type")
     )
 
 
@@ -259,7 +255,7 @@ def arpu_by_plan(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Mean MRR of current non-canceled users per plan tier (free included)."""
     kept = _current_paying(subscriptions).join(F.broadcast(plans.select("plan_id", "plan_name")), "plan_id")
     out = kept.groupBy("plan_name").agg(F.sum("mrr").alias("_s"), F.count("mrr").alias("_n"))
-    return out.select("plan_name", money_mean(F.col("_s"), F.col("_n"), 14).alias("arpu")).orderBy(F.desc("arpu"))
+    return out.select("plan_name", money_mean(F.col("_s"), F.col("_n"), 14).alias("arpu"))
 
 
 def arpu_by_channel(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
@@ -271,16 +267,14 @@ def arpu_by_channel(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     )
     return out.select(
         "acquisition_channel", money_mean(F.col("_s"), F.col("_n"), 14).alias("arpu"), "users"
-    ).orderBy(F.desc("arpu"))
+    )
 
 
 def mrr_by_channel(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """Current MRR per acquisition channel."""
     people = distinct_users(users, ["user_id", "acquisition_channel"])
     kept = _current_paying(subscriptions, ("status", "mrr")).join(people, "user_id")
-    return kept.groupBy("acquisition_channel").agg(F.sum("mrr").cast(AMOUNT).alias("active_mrr")).orderBy(
-        F.desc("active_mrr")
-    )
+    return kept.groupBy("acquisition_channel").agg(F.sum("mrr").cast(AMOUNT).alias("active_mrr"))
 
 
 def plan_concentration(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -294,7 +288,7 @@ def plan_concentration(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         pct(F.col("users"), F.sum("users").over(everything)).alias("pct_of_users"),
         F.col("active_mrr").cast(AMOUNT).alias("active_mrr"),
         money_pct(F.col("active_mrr"), F.sum("active_mrr").over(everything)).alias("pct_of_revenue"),
-    ).orderBy(F.desc("active_mrr"))
+    )
 
 
 def billing_cycle_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ return is what a downstream reader would see.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality
 from saaslens.sources.store import new_version, shared_root
@@ -72,3 +75,55 @@ def streaming_event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFra
 
 def streaming_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "streaming_active_users_daily").daily_active_users()
+
+
+def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every step into a run folder; calling again in the same session resumes it."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return suite.run_analysis_suite(spark, data_dir, f"{shared_root(spark)}/saaslens/run_analysis_suite/{key}")
+
+
+# Models ----------------------------------------------------------------------
+
+TRAIN_HORIZON_DAYS = 90
+
+
+def _model_inputs(spark: SparkSession, data_dir: str):
+    t = read_tables(spark, data_dir)
+    return t.users, t.product_events, t.support_tickets, t.subscriptions, t.plans
+
+
+def _train(spark: SparkSession, data_dir: str, as_of: str):
+    from datetime import date, timedelta
+
+    from saaslens.operators import models
+
+    users, events, tickets, subs, plans = _model_inputs(spark, data_dir)
+    cutoff = (date.fromisoformat(as_of) - timedelta(days=TRAIN_HORIZON_DAYS)).isoformat()
+    features = models.user_features(users, events, tickets, subs, plans, cutoff)
+    labels = models.churn_labels(subs, cutoff, TRAIN_HORIZON_DAYS)
+    model, metrics = models.train_churn_model(models.labelled_examples(features, labels))
+    return model, metrics, (users, events, tickets, subs, plans)
+
+
+def churn_model_train(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
+    """Train on features before ``as_of`` - 90 days, labelled by cancellations
+    in the following 90 days; store the model; return held-out metrics."""
+    model, metrics, _ = _train(spark, data_dir, as_of)
+    model.write().save(f"{run_folder(spark, 'churn_model_train')}/model")
+    return metrics
+
+
+def churn_model_score(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
+    """Score every subscriber active on ``as_of`` with a freshly trained model."""
+    from saaslens.operators import models
+
+    model, _, inputs = _train(spark, data_dir, as_of)
+    return models.score_churn(model, models.user_features(*inputs, as_of))
+
+
+def engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from saaslens.operators import models
+
+    t = read_tables(spark, data_dir)
+    return models.engagement_clusters(t.users, t.product_events, t.subscriptions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saaslens.operators.retention import cohort_retention
 from saaslens.operators.revenue import mrr_trend, mrr_waterfall
@@ -22,14 +23,15 @@ def export_report(spark: SparkSession, df: DataFrame, root: str, name: str) -> i
 
 
 def export_dashboard_extracts(spark: SparkSession, users: DataFrame, subscriptions: DataFrame, root: str) -> DataFrame:
-    """Write cohort retention, monthly MRR and the MRR waterfall as extracts.
+    """Write cohort retention, monthly MRR and the MRR waterfall as extracts,
+    each sorted for reading (cohort and offset, month, month and type).
 
     Returns (extract_name, rows) with the data lines written per extract.
     """
     extracts = {
-        "cohort_retention": cohort_retention(users, subscriptions),
-        "monthly_mrr": mrr_trend(subscriptions),
-        "mrr_waterfall": mrr_waterfall(subscriptions),
+        "cohort_retention": cohort_retention(users, subscriptions).orderBy("cohort_month", "month_number"),
+        "monthly_mrr": mrr_trend(subscriptions).orderBy("month"),
+        "mrr_waterfall": mrr_waterfall(subscriptions).orderBy(F.asc_nulls_last("month"), "mrr_type"),
     }
     report = [(name, export_report(spark, df, root, name)) for name, df in extracts.items()]
     return spark.createDataFrame(report, "extract_name string, rows bigint")
