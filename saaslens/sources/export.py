@@ -9,7 +9,18 @@ from saaslens.operators.retention import cohort_retention
 from saaslens.operators.revenue import mrr_trend, mrr_waterfall
 from saaslens.sources.store import TableStore
 
-CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "escape": '"'}
+# Values are written exactly as stored: Spark's CSV writer trims spaces and
+# cuts timestamps to milliseconds unless told otherwise.
+CSV_OPTIONS = {
+    "header": "true",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "nullValue": "",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_report(spark: SparkSession, df: DataFrame, root: str, name: str) -> int:
