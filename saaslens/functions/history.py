@@ -61,7 +61,7 @@ def first_segments(subs: DataFrame, fields=SEGMENT_FIELDS) -> DataFrame:
 
 def distinct_segments(subs: DataFrame) -> DataFrame:
     """One row per subscription_id (rows sharing an id are exact copies)."""
-    return subs.dropDuplicates(["subscription_id"])
+    return subs.distinct()
 
 
 def with_previous_segment(subs: DataFrame, carry=("subscription_id", "mrr", "status", "end_date", "plan_id")) -> DataFrame:

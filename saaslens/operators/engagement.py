@@ -22,19 +22,25 @@ SESSION_GAP_MINUTES = 30
 
 
 def distinct_events(product_events: DataFrame, columns=None) -> DataFrame:
-    """One row per event_id (redelivered copies are identical)."""
+    """One row per event_id.
+
+    Redelivered copies are identical rows, so a plain ``distinct`` over any
+    columns that include the id leaves one row per event.  It runs as a
+    hash aggregate on the columns themselves (combined map-side), where a
+    keyed ``dropDuplicates`` would need a sort-based ``first()`` for text.
+    """
     cols = columns or product_events.columns
     if "event_id" not in cols:
         cols = ["event_id", *cols]
-    return product_events.select(*cols).dropDuplicates(["event_id"])
+    return product_events.select(*cols).distinct()
 
 
 def distinct_users(users: DataFrame, columns=None) -> DataFrame:
-    """One row per user_id (repeated rows are identical)."""
+    """One row per user_id (repeated rows are identical, see distinct_events)."""
     cols = columns or users.columns
     if "user_id" not in cols:
         cols = ["user_id", *cols]
-    return users.select(*cols).dropDuplicates(["user_id"])
+    return users.select(*cols).distinct()
 
 
 def activation_flags(
