@@ -1,6 +1,6 @@
 """SQL text for the plain-SQL statements of each analysis.
 
-Each analysis module carries a reference statement in standard SQL (run by
+Each analysis module carries a statement of its result in standard SQL (run by
 DuckDB in the tests over views named after the tables).  These builders
 spell the exact half-up rounding the same way the Spark helpers compute it.
 """

@@ -15,6 +15,7 @@ from saaslens.functions.dates import cutoff_after, hour_start, micros_between, m
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
+from saaslens.functions.joins import broadcast_if_small
 
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
 ACTIVATION_DAYS = 14
@@ -160,7 +161,7 @@ def feature_usage_by_plan(
         F.count_if(F.col("event_type") == export_type).alias("export_events"),
     )
     latest = latest_segments(subscriptions, ("plan_id",)).where(F.col("user_id").isNotNull())
-    tiers = latest.join(F.broadcast(plans.select("plan_id", "plan_name")), "plan_id")
+    tiers = latest.join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
     return (
         per_user.join(tiers, "user_id")
         .groupBy("plan_name")
@@ -321,7 +322,7 @@ def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MIN
 
 
 # ---------------------------------------------------------------------------
-# Reference statements in plain SQL (tables as views of the same names).
+# The same results as plain SQL statements (tables as views of the same names).
 
 _FLAGS_CTE = """
 u AS (SELECT DISTINCT user_id, acquisition_channel, company_size, signup_date FROM users),
