@@ -41,6 +41,17 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
+def _months_of(df: DataFrame, column: str) -> list:
+    """The distinct months in ``df[column]``.
+
+    At most one value per calendar month, so the list is small.  Filtering
+    the stored table on it prunes to those month folders before the
+    anti-join; a left-anti join gets no dynamic partition pruning, so
+    without it every batch would scan the ids of all stored months.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 class EventIngest:
     """Exactly-once ingest of an event stream into ``root``."""
 
@@ -63,7 +74,8 @@ class EventIngest:
         existing = _read_or_none(self.spark, self.events_path)
         if existing is None:
             return rows
-        return rows.join(existing.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
+        stored = existing.where(F.col("event_month").isin(_months_of(rows, "event_month")))
+        return rows.join(stored.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
 
     def _new_pairs(self, new_rows: DataFrame) -> DataFrame:
         pairs = (
@@ -75,8 +87,9 @@ class EventIngest:
         existing = _read_or_none(self.spark, self.pairs_path)
         if existing is None:
             return pairs
+        stored = existing.where(F.col("activity_month").isin(_months_of(pairs, "activity_month")))
         return pairs.join(
-            existing.select("activity_month", "activity_date", "user_id"),
+            stored.select("activity_month", "activity_date", "user_id"),
             ["activity_month", "activity_date", "user_id"],
             "left_anti",
         )
