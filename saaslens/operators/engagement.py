@@ -230,11 +230,12 @@ def top_users_by_events(product_events: DataFrame, n: int = 100) -> DataFrame:
         .limit(n)
     )
     rank = F.row_number().over(Window.orderBy(F.desc("events"), F.asc("user_id")))  # n rows
-    return top.select(
+    # The total is bound to a column once: the rounding refers to it several times.
+    return top.withColumn("_total", total).select(
         rank.cast("int").alias("user_rank"),
         "user_id",
         "events",
-        half_up_ratio(F.col("events") * 100, total, 2, 5).alias("pct_of_events"),
+        half_up_ratio(F.col("events") * 100, F.col("_total"), 2, 5).alias("pct_of_events"),
     )
 
 
@@ -253,12 +254,13 @@ def feature_adoption(users: DataFrame, product_events: DataFrame) -> DataFrame:
     kept = per_pair.join(known, "user_id", "left_semi")
     total_users = users.agg(F.count_distinct("user_id")).scalar()
     out = kept.groupBy("event_type").agg(F.count("user_id").alias("adopters"), F.sum("n").alias("events"))
+    out = out.withColumn("_total_users", total_users)  # bound once, referred to several times
     return out.select(
         "event_type",
         "adopters",
         "events",
         half_up_ratio(F.col("events"), F.col("adopters"), 2, 12).alias("events_per_adopter"),
-        pct(F.col("adopters"), total_users).alias("adoption_pct"),
+        pct(F.col("adopters"), F.col("_total_users")).alias("adoption_pct"),
     )
 
 
