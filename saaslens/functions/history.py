@@ -59,9 +59,16 @@ def first_segments(subs: DataFrame, fields=SEGMENT_FIELDS) -> DataFrame:
     return _pick(subs, F.min, fields)
 
 
-def distinct_segments(subs: DataFrame) -> DataFrame:
-    """One row per subscription_id (rows sharing an id are exact copies)."""
-    return subs.distinct()
+def distinct_segments(subs: DataFrame, columns=None) -> DataFrame:
+    """One row per subscription_id (rows sharing an id are exact copies).
+
+    ``columns`` (the id is always kept) narrows the rows before the
+    ``distinct``, so the scan reads only the columns the caller uses.
+    """
+    cols = list(columns or subs.columns)
+    if "subscription_id" not in cols:
+        cols = ["subscription_id", *cols]
+    return subs.select(*cols).distinct()
 
 
 def with_previous_segment(subs: DataFrame, carry=("subscription_id", "mrr", "status", "end_date", "plan_id")) -> DataFrame:

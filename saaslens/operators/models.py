@@ -81,7 +81,7 @@ def user_features(
         )
     )
     tk = (
-        distinct_tickets(support_tickets)
+        distinct_tickets(support_tickets, ["user_id", "created_at", "resolved_at", "satisfaction_rating"])
         .where(F.col("user_id").isNotNull() & (F.col("created_at") < cut))
         .groupBy("user_id")
         .agg(

@@ -294,7 +294,10 @@ def churn_features(
 
 def win_back_users(subscriptions: DataFrame) -> DataFrame:
     """Monthly count and MRR of segments that follow a canceled segment."""
-    subs = distinct_segments(subscriptions.where(F.col("user_id").isNotNull()))
+    subs = distinct_segments(
+        subscriptions.where(F.col("user_id").isNotNull()),
+        ["user_id", "start_date", "end_date", "status", "mrr"],
+    )
     hist = with_previous_segment(subs, ("status", "end_date"))
     wins = hist.where(is_canceled("prev_status"))
     gap = F.datediff("start_date", "prev_end_date")
@@ -312,7 +315,9 @@ def win_back_users(subscriptions: DataFrame) -> DataFrame:
 
 def plan_transition_matrix(subscriptions: DataFrame) -> DataFrame:
     """Moves between plans across consecutive segments, with mean MRR change."""
-    subs = distinct_segments(subscriptions.where(F.col("user_id").isNotNull()))
+    subs = distinct_segments(
+        subscriptions.where(F.col("user_id").isNotNull()), ["user_id", "start_date", "plan_id", "status", "mrr"]
+    )
     hist = with_previous_segment(subs, ("subscription_id", "plan_id", "status", "mrr")).where(
         F.col("prev_subscription_id").isNotNull()
     )

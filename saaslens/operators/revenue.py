@@ -51,7 +51,7 @@ def mrr_trend(subscriptions: DataFrame) -> DataFrame:
     apart (see :func:`saaslens.functions.spine.probe_spine`); months whose
     probe has no valid segment are absent.  This is not month-end MRR.
     """
-    subs = distinct_segments(subscriptions).select("start_date", "end_date", "mrr")
+    subs = distinct_segments(subscriptions, ["start_date", "end_date", "mrr"]).select("start_date", "end_date", "mrr")
     bounds = subs.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi"))
     probes = probe_spine(bounds, "lo", "hi")
     valid = subs.where(F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
@@ -109,7 +109,7 @@ def _month_changes(subs: DataFrame, *keys) -> DataFrame:
 def mrr_month_end(subscriptions: DataFrame) -> DataFrame:
     """True month-end MRR, valid segments and distinct users for every month
     from the earliest to the latest segment start month."""
-    subs = distinct_segments(subscriptions).select("user_id", "start_date", "end_date", "mrr")
+    subs = distinct_segments(subscriptions, ["user_id", "start_date", "end_date", "mrr"]).drop("subscription_id")
     bounds = subs.agg(month_index(F.min("start_date")).alias("lo"), month_index(F.max("start_date")).alias("hi"))
     spine = month_index_spine(bounds, "lo", "hi")
     changes = _month_changes(subs, "user_id")
@@ -143,9 +143,9 @@ def revenue_cohort_retention(users: DataFrame, subscriptions: DataFrame, max_mon
     people = distinct_users(users, ["user_id", "signup_date"]).select(
         "user_id", month_index("signup_date").alias("cohort")
     )
-    subs = distinct_segments(subscriptions.where(F.col("user_id").isNotNull())).select(
-        "user_id", "start_date", "end_date", "mrr"
-    )
+    subs = distinct_segments(
+        subscriptions.where(F.col("user_id").isNotNull()), ["user_id", "start_date", "end_date", "mrr"]
+    ).drop("subscription_id")
     changes = _month_changes(subs.join(people, "user_id"), "cohort").groupBy("cohort", "m").agg(
         F.sum("v").alias("v")
     )
@@ -182,7 +182,7 @@ def new_mrr(subscriptions: DataFrame) -> DataFrame:
 
 def _history(subscriptions: DataFrame) -> DataFrame:
     return with_previous_segment(
-        distinct_segments(subscriptions).select("subscription_id", "user_id", "start_date", "end_date", "status", "mrr"),
+        distinct_segments(subscriptions, ["subscription_id", "user_id", "start_date", "end_date", "status", "mrr"]),
         ("subscription_id", "mrr"),
     )
 
@@ -212,7 +212,7 @@ def churned_mrr(subscriptions: DataFrame, dated_by: str = "start_date") -> DataF
     """
     if dated_by not in ("start_date", "end_date"):
         raise ValueError("dated_by must be 'start_date' or 'end_date'")
-    canceled = distinct_segments(subscriptions.where(is_canceled("status")))
+    canceled = distinct_segments(subscriptions.where(is_canceled("status")), [dated_by, "mrr"])
     return (
         canceled.groupBy(month_start(dated_by).alias("month"))
         .agg(F.sum("mrr").cast(AMOUNT).alias("churned_mrr"))
