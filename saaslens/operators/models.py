@@ -20,6 +20,7 @@ from saaslens.functions.history import is_canceled
 from saaslens.functions.joins import broadcast_if_small
 from saaslens.operators.engagement import distinct_events, distinct_users
 from saaslens.operators.support import distinct_tickets
+from saaslens.sources.store import cut_lineage
 
 # Event types of the product, as emitted by the clean client.
 EVENT_TYPES = (
@@ -151,11 +152,11 @@ def holdout_split(df: DataFrame, test_share: float = 0.25) -> tuple[DataFrame, D
 def train_churn_model(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training share, evaluate on the held-out share.
 
-    Returns the model and a one-row metrics table.  The examples are
-    checkpointed to the session's checkpoint directory first, so the
+    Returns the model and a one-row metrics table.  The examples are stored
+    once first (:func:`saaslens.sources.store.cut_lineage`), so the
     optimiser's passes read stored rows instead of recomputing the joins.
     """
-    examples = examples.checkpoint()
+    examples = cut_lineage(examples)
     train, test = holdout_split(examples)
     model = _pipeline().fit(train)
     scored = model.transform(test)
@@ -225,7 +226,7 @@ def engagement_clusters(
 
     Returns one row per user: ``cluster`` plus the features that describe it.
     """
-    feats = cluster_features(users, product_events, subscriptions).checkpoint()
+    feats = cut_lineage(cluster_features(users, product_events, subscriptions))
     inputs = [f"share_{t}" for t in EVENT_TYPES] + ["log_events", "log_active_days", "log_mrr"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)

@@ -34,6 +34,21 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` stored once and read back, for iterative work that rescans it.
+
+    With a checkpoint directory this is a reliable ``checkpoint()``; without
+    one the rows are written as Parquet under :func:`shared_root` and read
+    back.  Either way a lost executor never forces the plan to be recomputed.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    path = f"{shared_root(spark)}/saaslens/lineage/{new_version()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_version() -> str:
     """Sortable, unique version name: nanosecond clock then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
