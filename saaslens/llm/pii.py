@@ -15,6 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,19 +129,33 @@ def revealing_words(texts: DataFrame, scanned: DataFrame, passages: int, share:
     return found.groupBy("doc_id", "stamp").agg(F.collect_set("word").alias("words"))
 
 
+def term_spans(text: str, words: set[str], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where ``words`` appear in ``text`` outside the spans already taken."""
+    found = (m for m in re.finditer(r"[^\W\d_]+", text) if m[0].lower() in words)
+    return [m.span() for m in found if not any(a < m.end() and m.start() < b for a, b in taken)]
+
+
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            words = set(words)
-            taken = [s for found in base_spans(text).values() for s in found]
-            out.append(spelled({"term": [
-                m.span() for m in re.finditer(r"[^\W\d_]+", text)
-                if m[0].lower() in words and not any(a < m.end() and m.start() < b for a, b in taken)
-            ]}))
+        out = [
+            spelled({"term": term_spans(text, set(words), sum(base_spans(text).values(), []))})
+            for text, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+        ]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string())], names=["doc_id", "stamp", "terms"])
 
 
+def _scanned(documents: DataFrame, passages: int, share: float, bits: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts, what the patterns found in them, and the documents with revealing words."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("stamp"), F.coalesce("text", F.lit("")).alias("text"))
+    schema = (
+        "doc_id long, stamp long, n_email long, n_ip long, n_card long, n_phone long, base string, "
+        "near array<struct<value: long, passage: long, word: string>>"
+    )
+    scanned = stored(texts.mapInArrow(_scan, schema))
+    # Stored, so that its true size decides how it is joined to the texts.
+    return texts, scanned, stored(revealing_words(texts, scanned, passages, share, bits))
+
+
 def find_personal_data(documents: DataFrame, passages: int = 5, share: float = 0.5, bits: float = 5.0) -> DataFrame:
     """``(doc_id, stamp, n_email, n_ip, n_card, n_phone, base, spans)`` for each document.
 
@@ -151,13 +166,7 @@ def find_personal_data(documents: DataFrame, passages: int = 5, share: float = 0
     ``kind:start:end``. ``stamp`` is a hash of the text. Null texts count as
     empty and give no spans; repeated rows are judged alike.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("stamp"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = (
-        "doc_id long, stamp long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-        "near array<struct<value: long, passage: long, word: string>>"
-    )
-    scanned = stored(texts.mapInArrow(_scan, schema))
-    words = revealing_words(texts, scanned, passages, share, bits)
+    texts, scanned, words = _scanned(documents, passages, share, bits)
     terms = (
         texts.join(words, ["doc_id", "stamp"])
         .select("doc_id", "stamp", "text", "words")
@@ -168,28 +177,31 @@ def find_personal_data(documents: DataFrame, passages: int = 5, share: float = 0
     return scanned.drop("near").join(terms, ["doc_id", "stamp"], "left").withColumn("spans", both).drop("terms")
 
 
-def mask_personal_data(documents: DataFrame, **thresholds) -> DataFrame:
+def mask(text: str, words: set[str] = frozenset()) -> str:
+    """``text`` with personal data and ``words`` replaced; of overlapping spans the first, then the longest, names the kind."""
+    spans = base_spans(text)
+    if words:
+        spans["term"] = term_spans(text, words, sum(spans.values(), []))
+    parts, done = [], 0
+    for a, b, kind in sorted((a, -b, kind) for kind, found in spans.items() for a, b in found):
+        if a >= done:
+            parts += [text[done:a], f"[{kind.upper()}]"]
+        done = max(done, -b)
+    return "".join([*parts, text[done:]])
+
+
+def mask_personal_data(documents: DataFrame, passages: int = 5, share: float = 0.5, bits: float = 5.0) -> DataFrame:
     """``documents`` with each found span replaced by its kind in brackets, such as ``[EMAIL]``.
 
-    Takes the thresholds of :func:`find_personal_data`. Other columns,
-    including a null text, stay as they are. A column named ``spans`` or
-    ``stamp`` may exist.
+    Takes the thresholds of :func:`find_personal_data`. Other columns stay as
+    they are, and so does a null text.
     """
-    found = find_personal_data(documents, **thresholds).where("spans != ''").dropDuplicates(["doc_id", "stamp"])
-    listed = found.select(F.col("doc_id").alias("_id"), F.col("stamp").alias("_stamp"), F.col("spans").alias("_spans"))
+    words = _scanned(documents, passages, share, bits)[2]
+    listed = words.select(F.col("doc_id").alias("_id"), F.col("stamp").alias("_stamp"), F.col("words").alias("_words"))
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_stamp"))
-    joined = documents.join(listed, same, "left")
-    masked = F.pandas_udf(lambda texts, spans: texts.combine(spans, mask), "string")("text", "_spans")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(documents.columns)
 
+    def masked(texts: pd.Series, listed: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else mask(t, set(w) if w is not None else set()) for t, w in zip(texts, listed)], dtype=object)
 
-def mask(text: str | None, listed: str | None) -> str | None:
-    """``text`` with the listed spans replaced; of overlapping spans the first, then the longest, names the kind."""
-    if not listed:
-        return text
-    parts, done = [], 0
-    for a, b, kind in sorted((int(a), -int(b), kind) for kind, a, b in (s.split(":") for s in listed.split(","))):
-        if a >= done:
-            parts += [text[done:a], f"[{kind.upper()}]"]
-        done = max(done, -b)
-    return "".join([*parts, text[done:]])
+    text = F.pandas_udf(masked, "string")("text", "_words")
+    return documents.join(listed, same, "left").withColumn("text", text).select(documents.columns)
