@@ -94,7 +94,7 @@ def fit_language_model(
     if not sample.num_rows:
         raise ValueError("no labelled text to learn languages from")
     sample = sample.combine_chunks()
-    batches = list(chunks(sample.to_batches(), "t", 1_000_000))
+    batches = list(chunks(sample.to_batches(), "t", 1_000_000, 500))
     counts = np.vstack([np.log1p(ngram_counts(b.column("t"))) for b in batches])
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     rows, given = _unit(counts * weights), np.array(sample.column("l").to_pylist())
@@ -111,7 +111,7 @@ def _predict(model: LanguageModel, text: str):
     names = np.array([*model.labels, UNDETERMINED])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text, 1_000_000):
+        for batch in chunks(batches, text, 1_000_000, 500):
             column = batch.column(text)
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             near = _unit(np.log1p(ngram_counts(column)) * model.weights) @ model.centroids.T

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ class PieceTable:
     first_byte: int
 
 
+@lru_cache(maxsize=1)
 def load_pieces(model: bytes) -> PieceTable:
     """Read a BPE model with byte fallback from the contents of its file."""
     processor = SentencePieceProcessor(model_proto=model)
@@ -165,7 +167,7 @@ def encode(table: PieceTable, texts: pa.Array, salts: np.ndarray, dropout: float
     while start < len(by_size):
         longest = max(8, int(sizes[word[by_size[start]]] * 3 // 2))
         stop = int(np.searchsorted(sizes[word[by_size]], longest, side="right"))
-        stop = min(stop, start + max(1, 2_000_000 // longest))
+        stop = min(stop, start + max(1, 500_000 // longest))
         part = by_size[start:stop]
         got = _merge(table, _gather(symbols, first[word[part]], sizes[word[part]]), sizes[word[part]], salt[part], dropout)
         pieces.append(got[0])
@@ -194,7 +196,7 @@ def decode(table: PieceTable, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _encode_rows(model: bytes, seed: int, dropout: float, variants: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = load_pieces(model)
-        for batch in chunks(batches, "text", 8_000_000):
+        for batch in chunks(batches, "text"):
             texts = batch.column("text")
             salts = mix(batch.column("_salt").to_numpy().view(np.uint64)) % np.uint64(variants) + np.uint64(seed)
             ids, offsets = encode(table, texts, salts, dropout)

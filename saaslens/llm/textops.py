@@ -48,8 +48,8 @@ _BYTE_KEYS = keys(256, 1)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of a piece hold about ``limit`` bytes.
+def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTES, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a piece has at most ``rows`` texts of about ``limit`` bytes together.
 
     A single longer text is a piece of its own; no text is cut.
     """
@@ -60,6 +60,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, limit: int = CHUNK_BYTE
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
 
