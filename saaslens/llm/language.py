@@ -75,7 +75,7 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
 
 def fit_language_model(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-    sample_docs: int = 4000, sample_chars: int = 20_000, clusters: int = 4, slack: float = 0.5,
+    sample_docs: int = 4000, sample_chars: int = 20_000, clusters: int = 4, slack: float = 0.25,
 ) -> LanguageModel:
     """Learn centroids from a sample of labelled texts.
 
