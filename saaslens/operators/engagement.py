@@ -15,7 +15,6 @@ from saaslens.functions.dates import cutoff_after, hour_start, micros_between, m
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
-from saaslens.functions.joins import broadcast_if_small
 
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
 ACTIVATION_DAYS = 14
@@ -161,7 +160,7 @@ def feature_usage_by_plan(
         F.count_if(F.col("event_type") == export_type).alias("export_events"),
     )
     latest = latest_segments(subscriptions, ("plan_id",)).where(F.col("user_id").isNotNull())
-    tiers = latest.join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
+    tiers = latest.join(plans.select("plan_id", "plan_name"), "plan_id")
     return (
         per_user.join(tiers, "user_id")
         .groupBy("plan_name")

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saaslens.functions.history import is_canceled
-from saaslens.functions.joins import broadcast_if_small
 from saaslens.operators.engagement import distinct_events, distinct_users
 from saaslens.operators.support import distinct_tickets
 from saaslens.sources.store import cut_lineage
@@ -100,7 +99,7 @@ def user_features(
     seg = seg.where(F.col("_cur").isNotNull()).select(
         "user_id", "segments", F.col("_cur.plan_id").alias("plan_id"), F.col("_cur.mrr").alias("current_mrr")
     )
-    seg = seg.join(broadcast_if_small(plans.select("plan_id", "plan_name", "billing_cycle")), "plan_id", "left")
+    seg = seg.join(plans.select("plan_id", "plan_name", "billing_cycle"), "plan_id", "left")
     people = distinct_users(users, ["user_id", "signup_date"])
     out = people.join(seg, "user_id").join(ev, "user_id", "left").join(tk, "user_id", "left")
     return out.select(

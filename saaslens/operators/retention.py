@@ -19,7 +19,6 @@ from saaslens.functions.history import (
 )
 from saaslens.functions.rounding import cents, half_up_ratio, money_mean, pct
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, cents_sql, money_mean_sql, pct_sql
-from saaslens.functions.joins import broadcast_if_small
 from saaslens.operators.engagement import distinct_events, distinct_users
 from saaslens.sources.schemas import STATUSES
 
@@ -53,7 +52,7 @@ def cancellation_reasons(subscriptions: DataFrame, plans: DataFrame) -> DataFram
     """Canceled segments (any, not only latest) per plan tier and reason."""
     canceled = subscriptions.where(is_canceled("status"))
     return (
-        canceled.join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
+        canceled.join(plans.select("plan_id", "plan_name"), "plan_id")
         .groupBy("plan_name", "cancellation_reason")
         .agg(F.count_distinct("subscription_id").alias("cnt"))
     )
@@ -273,7 +272,7 @@ def churn_features(
         .agg(F.count_distinct("ticket_id").alias("_tickets"))
     )
     latest = latest_segments(subscriptions.where(F.col("user_id").isNotNull()), ("plan_id", "status"))
-    current = latest.join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
+    current = latest.join(plans.select("plan_id", "plan_name"), "plan_id")
     people = distinct_users(users, ["user_id"])
     as_of_midnight = F.lit(as_of).cast("date").cast("timestamp_ntz")
     return (
@@ -342,7 +341,7 @@ def subscription_history_check(subscriptions: DataFrame, plans: DataFrame) -> Da
     compare a segment with the next one of the same (non-NULL) user.
     """
     subs = distinct_segments(subscriptions)
-    known = broadcast_if_small(plans.select("plan_id").distinct().withColumn("_known_plan", F.lit(True)))
+    known = plans.select("plan_id").distinct().withColumn("_known_plan", F.lit(True))
     checked = subs.join(known, "plan_id", "left")
     status_ok = F.col("status").isin(*STATUSES)
     row_issues = F.array(

@@ -27,7 +27,6 @@ from saaslens.functions.history import (
 from saaslens.functions.rounding import cents, half_up_ratio, money_mean, money_pct, pct
 from saaslens.functions.spine import month_index_spine, probe_spine
 from saaslens.functions.sqltext import LATEST_CTE, cents_sql, half_up_sql, money_mean_sql, money_pct_sql, pct_sql
-from saaslens.functions.joins import broadcast_if_small
 from saaslens.operators.engagement import distinct_users
 from saaslens.sources.schemas import CANCELED
 
@@ -254,7 +253,7 @@ def _current_paying(subscriptions: DataFrame, fields=("status", "mrr", "plan_id"
 
 def arpu_by_plan(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Mean MRR of current non-canceled users per plan tier (free included)."""
-    kept = _current_paying(subscriptions).join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
+    kept = _current_paying(subscriptions).join(plans.select("plan_id", "plan_name"), "plan_id")
     out = kept.groupBy("plan_name").agg(F.sum("mrr").alias("_s"), F.count("mrr").alias("_n"))
     return out.select("plan_name", money_mean(F.col("_s"), F.col("_n"), 14).alias("arpu"))
 
@@ -280,7 +279,7 @@ def mrr_by_channel(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
 
 def plan_concentration(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Current non-canceled users and MRR per tier, with shares of each."""
-    kept = _current_paying(subscriptions).join(broadcast_if_small(plans.select("plan_id", "plan_name")), "plan_id")
+    kept = _current_paying(subscriptions).join(plans.select("plan_id", "plan_name"), "plan_id")
     out = kept.groupBy("plan_name").agg(F.count(F.lit(1)).alias("users"), F.sum("mrr").alias("active_mrr"))
     everything = Window.partitionBy()  # one row per plan name
     return out.select(
@@ -298,7 +297,7 @@ def billing_cycle_mix(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     Segments on unknown plans are dropped *before* the latest segment is
     chosen.
     """
-    on_plan = subscriptions.join(broadcast_if_small(plans.select("plan_id", "billing_cycle")), "plan_id")
+    on_plan = subscriptions.join(plans.select("plan_id", "billing_cycle"), "plan_id")
     latest = latest_segments(on_plan, ("status", "mrr", "billing_cycle"))
     out = latest.groupBy("billing_cycle").agg(
         F.sum(F.when(~F.col("is_canceled"), F.col("mrr"))).alias("active_mrr"),

@@ -1,32 +1,25 @@
 """Load, quality, maintenance, export and streaming jobs over a dataset folder.
 
 Each job takes ``(spark, data_dir)`` like the analysis jobs.  Jobs that
-store tables write into a fresh run folder under the session's shared
-checkpoint directory and return the stored result read back, so what they
-return is what a downstream reader would see.
+store tables write into a folder of the job and its input in the shared
+checkpoint directory, so a rerun resumes, replaces or merges. They return the
+stored result read back: what a downstream reader would see.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality
-from saaslens.sources.store import new_version, shared_root
+from saaslens.sources.store import job_folder, new_version
 from saaslens.sources.tables import read_tables
 from saaslens.streaming.ingest import EventIngest
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job``."""
-    return f"{shared_root(spark)}/saaslens/{job}/{new_version()}"
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.load_raw_tables(spark, data_dir, run_folder(spark, "load_raw_tables"))
+    return load.load_raw_tables(spark, data_dir, job_folder(spark, "load_raw_tables", data_dir))
 
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +28,17 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_invalid_rows(
-        spark, read_tables(spark, data_dir).as_dict(), run_folder(spark, "quarantine_invalid_rows")
+        spark, read_tables(spark, data_dir).as_dict(), job_folder(spark, "quarantine_invalid_rows", data_dir)
     )
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain.dedupe_events(spark, table(spark, data_dir, "product_events"), run_folder(spark, "dedupe_events"))
+    return maintain.dedupe_events(spark, table(spark, data_dir, "product_events"), job_folder(spark, "dedupe_events", data_dir))
 
 
 def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.merge_subscription_updates(
-        spark, table(spark, data_dir, "subscriptions"), run_folder(spark, "merge_subscription_updates")
+        spark, table(spark, data_dir, "subscriptions"), job_folder(spark, "merge_subscription_updates", data_dir)
     )
 
 
@@ -54,12 +47,12 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table(spark, data_dir, "users"),
         table(spark, data_dir, "subscriptions"),
-        run_folder(spark, "export_dashboard_extracts"),
+        job_folder(spark, "export_dashboard_extracts", data_dir),
     )
 
 
 def _ingest(spark: SparkSession, data_dir: str, job: str) -> EventIngest:
-    root = run_folder(spark, job)
+    root = job_folder(spark, job, data_dir)
     ingest = EventIngest(spark, f"{root}/tables")
     ingest.run(f"{data_dir.rstrip('/')}/product_events.parquet", f"{root}/checkpoint")
     return ingest
@@ -78,9 +71,8 @@ def streaming_active_users_daily(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every step into a run folder; calling again in the same session resumes it."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return suite.run_analysis_suite(spark, data_dir, f"{shared_root(spark)}/saaslens/run_analysis_suite/{key}")
+    """Run every step that isn't stored yet for this input, in this session or an earlier one."""
+    return suite.run_analysis_suite(spark, data_dir, job_folder(spark, "run_analysis_suite", data_dir))
 
 
 # Models ----------------------------------------------------------------------
@@ -110,7 +102,7 @@ def churn_model_train(spark: SparkSession, data_dir: str, as_of: str = suite.REP
     """Train on features before ``as_of`` - 90 days, labelled by cancellations
     in the following 90 days; store the model; return held-out metrics."""
     model, metrics, _ = _train(spark, data_dir, as_of)
-    model.write().save(f"{run_folder(spark, 'churn_model_train')}/model")
+    model.write().save(f"{job_folder(spark, 'churn_model_train', data_dir)}/{new_version()}")
     return metrics
 
 

@@ -84,6 +84,13 @@ def analyses(as_of: str = REPORT_AS_OF, observed_through: str = OBSERVED_THROUGH
         "satisfaction_by_category": lambda t: support.satisfaction_by_category(t.support_tickets),
         "resolution_by_priority": lambda t: support.resolution_by_priority(t.support_tickets),
         "ticket_backlog_daily": lambda t: support.ticket_backlog_daily(t.support_tickets),
+        "event_sessions": lambda t: engagement.event_sessions(t.product_events),
+        "approx_monthly_active_users": lambda t: engagement.approx_monthly_active_users(t.product_events),
+        "current_subscriptions": lambda t: retention.current_subscriptions(t.subscriptions),
+        "win_back_users": lambda t: retention.win_back_users(t.subscriptions),
+        "plan_transition_matrix": lambda t: retention.plan_transition_matrix(t.subscriptions),
+        "subscription_history_check": lambda t: retention.subscription_history_check(t.subscriptions, t.plans),
+        "approx_resolution_percentiles": lambda t: support.approx_resolution_percentiles(t.support_tickets),
         "customer_health_scorecard": lambda t: health.customer_health_scorecard(
             t.users, t.product_events, t.support_tickets, t.subscriptions, t.plans, as_of
         ),

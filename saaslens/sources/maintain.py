@@ -8,6 +8,7 @@ that stops midway leaves the previous version current.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,15 @@ ARRIVAL = "_arrival"
 
 
 def with_arrival_order(df: DataFrame) -> DataFrame:
-    """Tag rows with their position in the input (file order, then row order)."""
-    return df.withColumn(ARRIVAL, F.monotonically_increasing_id())
+    """Tag rows with their position in the input: by file name, then by row.
+
+    Spark reads large files first, so its own row numbers don't follow the
+    order of the files. They serve only for rows that come from no file.
+    """
+    try:
+        return df.withColumn(ARRIVAL, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return df.withColumn(ARRIVAL, F.monotonically_increasing_id())
 
 
 def last_per_key(batch: DataFrame, key: str) -> DataFrame:

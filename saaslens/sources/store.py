@@ -14,6 +14,7 @@ location a cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint directory (set from ``spark.checkpoint.dir``).
 
     Falls back to the SQL warehouse directory when no checkpoint directory
-    is configured; both are cluster-wide locations, never a local temp dir.
+    is configured. On a cluster, both have to be shared locations.
     """
     ckpt = spark.sparkContext.getCheckpointDir()
     if ckpt:
@@ -34,6 +35,23 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` for the input as it is now in ``data_dir``.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, which all
+    sessions share, so that a later session finds what an earlier one stored.
+    A changed, added or removed input file gives another folder.
+    """
+    fs, top = _fs(spark, data_dir)
+    files, found = fs.listFiles(top, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    key = hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
+    return f"{root.rstrip('/')}/saaslens/{job}/{key}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` stored once and read back, for iterative work that rescans it.
 

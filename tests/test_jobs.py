@@ -165,3 +165,37 @@ def test_export_extracts_read_back(spark, scratch):
     assert _same(back, expected)
     rows = back.collect()
     assert [(r.cohort_month, r.month_number) for r in rows] == sorted((r.cohort_month, r.month_number) for r in rows)
+
+
+def test_rows_of_later_files_win_whatever_their_size(spark, scratch):
+    subs = read_table(spark, "subscriptions", f"{data_root()}/sf0.001/subscriptions.parquet")
+    subs = subs.dropDuplicates(["subscription_id"]).coalesce(1)
+    one = subs.orderBy("subscription_id").limit(1)
+    for name, older, newer in (("small-first", one, subs), ("large-first", subs, one)):
+        folder = os.path.join(scratch, name)
+        older.withColumn("status", F.lit("older")).write.parquet(f"{folder}/in/a.parquet")
+        newer.withColumn("status", F.lit("newer")).write.parquet(f"{folder}/in/b.parquet")
+        batch = read_table(spark, "subscriptions", f"{folder}/in/*.parquet")
+        merged = maintain.merge_subscription_updates(spark, batch, f"{folder}/out")
+        assert merged.join(one.select("subscription_id"), "subscription_id").first().status == "newer"
+
+
+def test_mean_hours_of_a_total_beyond_64_bits(spark):
+    from saaslens.operators.support import resolution_by_priority
+
+    start, end = dt.datetime(1, 1, 1), dt.datetime(9999, 1, 1)
+    rows = [(i, i, start, end, "High", "Billing", None) for i in range(40)]
+    hours = (end - start).days * 24
+    result = resolution_by_priority(spark.createDataFrame(rows, SCHEMAS["support_tickets"]))
+    assert [tuple(r) for r in result.collect()] == [("High", Decimal(hours))]
+
+
+def test_job_folder_follows_the_input(spark, scratch):
+    from saaslens.sources.store import job_folder
+
+    source = os.path.join(scratch, "in")
+    spark.range(3).write.parquet(f"{source}/a.parquet")
+    first = job_folder(spark, "job", source)
+    assert job_folder(spark, "job", source) == first != job_folder(spark, "other", source)
+    spark.range(3).write.parquet(f"{source}/b.parquet")
+    assert job_folder(spark, "job", source) != first
