@@ -37,6 +37,18 @@ def money_mean_sql(total: str, count: str, precision: int = 14) -> str:
     return half_up_sql(cents_sql(total), f"100 * CAST(({count}) AS HUGEINT)", 2, precision)
 
 
+# Every Unicode white space character, as a part of a character class.
+_SPACE = r"\s\x0B\x{85}\p{Z}"
+
+
+def trim_spaces_sql(text: str) -> str:
+    return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
+
+
+def spelling_key_sql(text: str) -> str:
+    return f"lower(trim(regexp_replace({text}, '[{_SPACE}_]+', ' ', 'g')))"
+
+
 # Latest segment per user: greatest start_date, ties to the greater id.
 LATEST_CTE = """
 latest AS (

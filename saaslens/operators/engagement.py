@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saaslens.functions.dates import cutoff_after, hour_start, micros_between, month_start, week_start
+from saaslens.functions.dates import (
+    cutoff_after,
+    hour_start,
+    micros_between,
+    month_from_index,
+    month_index,
+    month_start,
+    week_start,
+)
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
@@ -19,6 +27,7 @@ from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
 ACTIVATION_DAYS = 14
 SESSION_GAP_MINUTES = 30
+USAGE_MONTHS = 18
 
 
 def distinct_events(product_events: DataFrame, columns=None) -> DataFrame:
@@ -322,6 +331,60 @@ def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MIN
     ).drop("_session")
 
 
+def activation_gap_users(users: DataFrame, product_events: DataFrame) -> DataFrame:
+    """Users with some event but never both activation events, for an onboarding email.
+
+    Events count at any time; a user without any event is a ghost and not listed.
+    """
+    create, invite = ACTIVATION_EVENTS
+    used = (
+        distinct_events(product_events, ["event_id", "user_id", "event_type", "event_timestamp"])
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.coalesce(F.max(F.col("event_type") == create), F.lit(False)).alias("did_create"),
+            F.coalesce(F.max(F.col("event_type") == invite), F.lit(False)).alias("did_invite"),
+            F.count(F.lit(1)).alias("events"),
+            F.max("event_timestamp").alias("last_event_at"),
+        )
+        .where(~(F.col("did_create") & F.col("did_invite")))
+    )
+    return distinct_users(users, ["user_id", "signup_date", "email"]).join(used, "user_id").select(
+        "user_id", month_start("signup_date").alias("cohort_month"), "email",
+        "did_create", "did_invite", "events", "last_event_at",
+    )
+
+
+def usage_retention(users: DataFrame, product_events: DataFrame, observed_through, max_month: int = USAGE_MONTHS) -> DataFrame:
+    """Share of each monthly signup cohort with an event 0..``max_month`` months after signup.
+
+    Months that start after ``observed_through`` are left out. A user can be
+    missing in one month and back in a later one, so the share may rise.
+    """
+    people = distinct_users(users, ["user_id", "signup_date"]).select("user_id", month_index("signup_date").alias("cohort"))
+    months = (
+        product_events.where(F.col("user_id").isNotNull())
+        .select("user_id", month_index("event_timestamp").alias("m"))
+        .distinct()
+    )
+    active = (
+        months.join(people, "user_id")
+        .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_number"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    grid = (
+        people.groupBy("cohort")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(max_month))).alias("month_number"))
+        .where(F.col("cohort") + F.col("month_number") <= month_index(F.lit(observed_through)))
+    )
+    cells = grid.join(active, ["cohort", "month_number"], "left").fillna(0, ["active_users"])
+    return cells.select(
+        month_from_index("cohort").alias("cohort_month"), "month_number", "cohort_size", "active_users",
+        pct(F.col("active_users"), F.col("cohort_size")).alias("retention_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL statements (tables as views of the same names).
 
@@ -455,3 +518,29 @@ SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS s
        count(*) AS events, count(DISTINCT event_type) AS distinct_event_types
 FROM s GROUP BY user_id, session_no
 """
+
+ACTIVATION_GAP_USERS_SQL = """
+SELECT u.user_id, CAST(date_trunc('month', u.signup_date) AS DATE) AS cohort_month, u.email,
+       bool_or(e.event_type = 'create_project') AS did_create,
+       bool_or(e.event_type = 'invite_teammate') AS did_invite,
+       count(DISTINCT e.event_id) AS events, max(e.event_timestamp) AS last_event_at
+FROM (SELECT DISTINCT user_id, signup_date, email FROM users) u JOIN product_events e ON e.user_id = u.user_id
+GROUP BY 1, 2, 3
+HAVING NOT (bool_or(e.event_type = 'create_project') AND bool_or(e.event_type = 'invite_teammate'))
+"""
+
+# Observed through 2026-06-30.
+USAGE_RETENTION_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month FROM users),
+cells AS (
+    SELECT cohort_month, k AS month_number, CAST(cohort_month + to_months(CAST(k AS INTEGER)) AS DATE) AS m,
+           count(*) AS cohort_size
+    FROM u, range(0, {USAGE_MONTHS + 1}) r(k) GROUP BY ALL
+), seen AS (
+    SELECT DISTINCT u.user_id, cohort_month, CAST(date_trunc('month', event_timestamp) AS DATE) AS m
+    FROM u JOIN product_events e ON e.user_id = u.user_id
+), active AS (SELECT cohort_month, m, count(*) AS n FROM seen GROUP BY ALL)
+SELECT cohort_month, month_number, cohort_size, coalesce(n, 0) AS active_users,
+       {pct_sql("coalesce(n, 0)", "cohort_size")} AS retention_pct
+FROM cells LEFT JOIN active USING (cohort_month, m) WHERE m <= DATE '2026-06-30'
+"""

@@ -20,7 +20,7 @@ from saaslens.functions.history import (
 from saaslens.functions.rounding import cents, half_up_ratio, money_mean, pct
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, cents_sql, money_mean_sql, pct_sql
 from saaslens.operators.engagement import distinct_events, distinct_users
-from saaslens.sources.schemas import STATUSES
+from saaslens.sources.schemas import CANCELED, STATUSES
 
 RETENTION_MONTHS = 18
 
@@ -370,6 +370,44 @@ def subscription_history_check(subscriptions: DataFrame, plans: DataFrame) -> Da
     return per_row.unionByName(per_pair)
 
 
+def subscriber_survival(subscriptions: DataFrame, plans: DataFrame, observed_through) -> DataFrame:
+    """Kaplan-Meier estimate of how long subscribers stay, by the plan they started on.
+
+    A subscriber leaves at the earliest end of a canceled segment; later
+    returns are ignored. Who hasn't left by ``observed_through`` counts as at
+    risk for the days seen so far. There is one row for each plan name and
+    tenure at which someone left.
+    """
+    until = F.lit(observed_through).cast("date")
+    subscribers = (
+        subscriptions.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min(F.struct("start_date", "subscription_id", "plan_id")).alias("first"),
+            F.min(F.when(is_canceled("status"), F.col("end_date"))).alias("churn_date"),
+        )
+        .where(F.col("first.start_date") <= until)
+    )
+    left = F.coalesce(F.col("churn_date") <= until, F.lit(False))
+    tenure = F.greatest(F.datediff(F.when(left, F.col("churn_date")).otherwise(until), "first.start_date"), F.lit(0))
+    # One row per plan and day of tenure, before the names are joined.
+    per_plan = subscribers.groupBy(F.col("first.plan_id").alias("plan_id"), tenure.alias("tenure_days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(left).alias("churned")
+    )
+    per_name = (
+        per_plan.join(plans.select("plan_id", "plan_name"), "plan_id", "left")
+        .groupBy("plan_name", "tenure_days")
+        .agg(F.sum("n").alias("n"), F.sum("churned").alias("churned"))
+    )
+    longest_first = Window.partitionBy("plan_name").orderBy(F.desc("tenure_days"))
+    at_risk = per_name.withColumn("at_risk", F.sum("n").over(longest_first)).where(F.col("churned") > 0)
+    so_far = Window.partitionBy("plan_name").orderBy("tenure_days")
+    return at_risk.select(
+        "plan_name", "tenure_days", "at_risk", "churned",
+        F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far).alias("survival"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL statements (tables as views of the same names).
 
@@ -551,3 +589,25 @@ UNION ALL SELECT subscription_id, user_id, 'overlap' FROM n
 UNION ALL SELECT subscription_id, user_id, 'open_not_last' FROM n
     WHERE next_id IS NOT NULL AND end_date IS NULL
 """
+
+# Observed through 2026-06-30.
+SUBSCRIBER_SURVIVAL_SQL = f"""
+WITH s AS (
+    SELECT user_id, min(start_date) AS started, arg_min(coalesce(plan_id, -1), (start_date, subscription_id)) AS plan_id,
+           min(end_date) FILTER (WHERE status = '{CANCELED}') AS churn_date
+    FROM subscriptions WHERE user_id IS NOT NULL GROUP BY 1 HAVING min(start_date) <= DATE '2026-06-30'
+), t AS (
+    SELECT plan_name, coalesce(churn_date <= DATE '2026-06-30', false) AS gone,
+           greatest(least(coalesce(churn_date, DATE '2026-06-30'), DATE '2026-06-30') - started, 0) AS tenure_days
+    FROM s LEFT JOIN plans USING (plan_id)
+), d AS (
+    SELECT plan_name, tenure_days,
+           (SELECT count(*) FROM t r WHERE r.plan_name IS NOT DISTINCT FROM t.plan_name
+                AND r.tenure_days >= t.tenure_days) AS at_risk,
+           count(*) AS churned
+    FROM t WHERE gone GROUP BY ALL
+)
+SELECT *, (SELECT product(1 - e.churned / e.at_risk) FROM d e WHERE e.plan_name IS NOT DISTINCT FROM d.plan_name
+               AND e.tenure_days <= d.tenure_days) AS survival
+FROM d
+"""

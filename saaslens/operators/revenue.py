@@ -170,6 +170,94 @@ def revenue_cohort_retention(users: DataFrame, subscriptions: DataFrame, max_mon
     )
 
 
+def cohort_ltv(users: DataFrame, subscriptions: DataFrame, observed_through) -> DataFrame:
+    """Cumulative revenue per user of each channel's monthly signup cohorts.
+
+    A month's revenue is that of the segments valid on its last day. Months
+    run from the signup month to the month of ``observed_through``.
+    """
+    last = month_index(F.lit(observed_through))
+    people = distinct_users(users, ["user_id", "signup_date", "acquisition_channel"]).select(
+        "user_id", "acquisition_channel", month_index("signup_date").alias("cohort")
+    )
+    subs = distinct_segments(
+        subscriptions.where(F.col("user_id").isNotNull()), ["user_id", "start_date", "end_date", "mrr"]
+    ).drop("subscription_id")
+    # What started before the signup month counts from that month on.
+    changes = _month_changes(subs.join(people, "user_id"), "acquisition_channel", "cohort").select(
+        "acquisition_channel", "cohort", F.greatest("m", "cohort").alias("m"), "v", F.lit(0).cast("bigint").alias("n")
+    )
+    grid = (
+        people.groupBy("acquisition_channel", "cohort")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("cohort") <= last)
+        .select(
+            "acquisition_channel", "cohort", F.explode(F.sequence("cohort", last)).alias("m"),
+            F.lit(0).cast(AMOUNT).alias("v"), "n",
+        )
+    )
+    monthly = (
+        changes.where(F.col("m") <= last)
+        .unionByName(grid)
+        .groupBy("acquisition_channel", "cohort", "m")
+        .agg(F.sum("v").alias("v"), F.max("n").alias("cohort_size"))
+    )
+    # Rows per channel and cohort are bounded by the months of the span.
+    so_far = Window.partitionBy("acquisition_channel", "cohort").orderBy("m")
+    revenue = monthly.withColumn("revenue", F.sum("v").over(so_far).cast("decimal(22,2)"))
+    total = revenue.withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast("decimal(22,2)"))
+    return total.select(
+        "acquisition_channel",
+        month_from_index("cohort").alias("cohort_month"),
+        (F.col("m") - F.col("cohort")).alias("month_number"),
+        "cohort_size",
+        "cumulative_revenue",
+        money_mean(F.col("cumulative_revenue"), F.col("cohort_size"), 22).alias("ltv"),
+    )
+
+
+def plan_upgrade_paths(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Days from signup to the first paid segment (step 0) and to each later rise in MRR, per channel.
+
+    Steps are counted per user and start day, so that a long history isn't
+    numbered row by row in one task. The median is exact: Spark keeps a count
+    for each number of days, which the calendar bounds.
+    """
+    people = distinct_users(users, ["user_id", "signup_date", "acquisition_channel"])
+    segments = distinct_segments(
+        subscriptions.where(F.col("user_id").isNotNull()), ["subscription_id", "user_id", "start_date", "mrr"]
+    )
+    place = F.struct("start_date", "subscription_id")
+    first_paid = segments.where(F.col("mrr") > 0).groupBy("user_id").agg(F.min(place).alias("first_paid"))
+    # The first paid segment follows nothing or unpaid ones, so it is a rise too.
+    rises = (
+        with_previous_segment(segments, ("mrr",))
+        .where(F.col("prev_mrr").isNull() | (F.col("mrr") > F.col("prev_mrr")))
+        .join(first_paid, "user_id")
+        .where(place >= F.col("first_paid"))
+        .groupBy("user_id", "start_date")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
+    )
+    reached = F.sum("n").over(Window.partitionBy("user_id").orderBy("start_date")).cast("int")  # at most one row per day
+    steps = (
+        rises.withColumn("reached", reached)
+        .join(people, "user_id")
+        .select(
+            "acquisition_channel",
+            F.datediff("start_date", "signup_date").alias("days"),
+            F.explode(F.sequence(F.col("reached") - F.col("n"), F.col("reached") - 1)).alias("step"),
+        )
+    )
+    out = steps.groupBy("acquisition_channel", "step").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("days").alias("_days"), F.median("days").alias("_median")
+    )
+    return out.select(
+        "acquisition_channel", "step", "users",
+        half_up_ratio(F.col("_days"), F.col("users"), 1, 12).alias("avg_days"),
+        F.col("_median").cast("decimal(12,1)").alias("median_days"),
+    )
+
+
 def new_mrr(subscriptions: DataFrame) -> DataFrame:
     """MRR of each user's first segment, by the month it starts."""
     first = first_segments(subscriptions, ("mrr",))
@@ -502,3 +590,48 @@ SELECT (SELECT count(DISTINCT user_id) FROM users WHERE signup_date >= DATE '202
        {money_mean_sql(f"sum(mrr) FILTER (WHERE {_NOT_CANCELED})", f"count(mrr) FILTER (WHERE {_NOT_CANCELED})")} AS arpu
 FROM latest
 """
+
+# Observed through 2026-06-30.
+COHORT_LTV_SQL = f"""
+WITH u AS (
+    SELECT DISTINCT user_id, acquisition_channel, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month FROM users
+), cells AS (
+    SELECT acquisition_channel, cohort_month, k AS month_number, count(*) AS cohort_size,
+           last_day(cohort_month + to_months(CAST(k AS INTEGER))) AS month_end
+    FROM u, range(0, 1200) r(k)
+    WHERE cohort_month + to_months(CAST(k AS INTEGER)) <= DATE '2026-06-30' GROUP BY ALL
+), s AS (
+    SELECT DISTINCT subscription_id, acquisition_channel, cohort_month, start_date, end_date, mrr
+    FROM subscriptions JOIN u USING (user_id)
+), monthly AS (
+    SELECT c.*, coalesce((SELECT sum(mrr) FROM s
+        WHERE s.acquisition_channel IS NOT DISTINCT FROM c.acquisition_channel AND s.cohort_month = c.cohort_month
+          AND start_date <= month_end AND (end_date IS NULL OR end_date > month_end)), 0) AS revenue
+    FROM cells c
+), total AS (
+    SELECT *, CAST(sum(revenue) OVER (PARTITION BY acquisition_channel, cohort_month ORDER BY month_number)
+                   AS DECIMAL(22,2)) AS cumulative_revenue
+    FROM monthly
+)
+SELECT acquisition_channel, cohort_month, month_number, cohort_size, cumulative_revenue,
+       {money_mean_sql("cumulative_revenue", "cohort_size", 22)} AS ltv
+FROM total
+"""
+
+PLAN_UPGRADE_PATHS_SQL = f"""
+WITH u AS (SELECT DISTINCT user_id, acquisition_channel, signup_date FROM users),
+s AS (
+    SELECT *, lag(mrr) OVER w AS previous, row_number() OVER w AS i
+    FROM (SELECT DISTINCT subscription_id, user_id, start_date, mrr FROM subscriptions WHERE user_id IS NOT NULL)
+    WINDOW w AS (PARTITION BY user_id ORDER BY start_date, subscription_id)
+), paid AS (SELECT user_id, min(i) AS first_i FROM s WHERE mrr > 0 GROUP BY 1),
+steps AS (
+    SELECT acquisition_channel, start_date - signup_date AS days,
+           row_number() OVER (PARTITION BY user_id ORDER BY i) - 1 AS step
+    FROM s JOIN paid USING (user_id) JOIN u USING (user_id)
+    WHERE i = first_i OR (i > first_i AND mrr > previous)
+)
+SELECT acquisition_channel, step, count(*) AS users, {half_up_sql("sum(days)", "count(*)", 1, 12)} AS avg_days,
+       CAST(median(days) AS DECIMAL(12,1)) AS median_days
+FROM steps GROUP BY 1, 2
+"""

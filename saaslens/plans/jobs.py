@@ -141,6 +141,14 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.event_sessions(_events(spark, data_dir))
 
 
+def activation_gap_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.activation_gap_users(_users(spark, data_dir), _events(spark, data_dir))
+
+
+def usage_retention(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
+    return engagement.usage_retention(_users(spark, data_dir), _events(spark, data_dir), observed_through)
+
+
 # Retention -------------------------------------------------------------------
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +216,10 @@ def subscription_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.subscription_history_check(_subs(spark, data_dir), _plans(spark, data_dir))
 
 
+def subscriber_survival(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
+    return retention.subscriber_survival(_subs(spark, data_dir), _plans(spark, data_dir), observed_through)
+
+
 # Revenue ---------------------------------------------------------------------
 
 def current_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +282,14 @@ def growth_levers(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF)
     return revenue.growth_levers(_users(spark, data_dir), _subs(spark, data_dir), as_of)
 
 
+def cohort_ltv(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
+    return revenue.cohort_ltv(_users(spark, data_dir), _subs(spark, data_dir), observed_through)
+
+
+def plan_upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.plan_upgrade_paths(_users(spark, data_dir), _subs(spark, data_dir))
+
+
 # Support ---------------------------------------------------------------------
 
 def resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saaslens.operators import acquisition
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
-from saaslens.sources import export, load, maintain, quality
-from saaslens.sources.store import job_folder, new_version
+from saaslens.sources import export, load, maintain, quality, spellings
+from saaslens.sources.store import TableStore, job_folder, new_version
 from saaslens.sources.tables import read_tables
 from saaslens.streaming.ingest import EventIngest
 
@@ -42,6 +43,20 @@ def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standardize_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cleaned tables in which the spellings of one value are merged; return the mapping."""
+    return spellings.standardize_text_values(
+        spark, read_tables(spark, data_dir).as_dict(), job_folder(spark, "standardize_text_values", data_dir)
+    )
+
+
+def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the map from accounts that share an email address to the oldest of them."""
+    store = TableStore(spark, job_folder(spark, "link_duplicate_accounts", data_dir))
+    store.write(acquisition.duplicate_accounts(table(spark, data_dir, "users")), "account_map")
+    return store.read("account_map")
+
+
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_dashboard_extracts(
         spark,

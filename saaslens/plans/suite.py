@@ -91,6 +91,11 @@ def analyses(as_of: str = REPORT_AS_OF, observed_through: str = OBSERVED_THROUGH
         "plan_transition_matrix": lambda t: retention.plan_transition_matrix(t.subscriptions),
         "subscription_history_check": lambda t: retention.subscription_history_check(t.subscriptions, t.plans),
         "approx_resolution_percentiles": lambda t: support.approx_resolution_percentiles(t.support_tickets),
+        "activation_gap_users": lambda t: engagement.activation_gap_users(t.users, t.product_events),
+        "usage_retention": lambda t: engagement.usage_retention(t.users, t.product_events, observed_through),
+        "subscriber_survival": lambda t: retention.subscriber_survival(t.subscriptions, t.plans, observed_through),
+        "cohort_ltv": lambda t: revenue.cohort_ltv(t.users, t.subscriptions, observed_through),
+        "plan_upgrade_paths": lambda t: revenue.plan_upgrade_paths(t.users, t.subscriptions),
         "customer_health_scorecard": lambda t: health.customer_health_scorecard(
             t.users, t.product_events, t.support_tickets, t.subscriptions, t.plans, as_of
         ),
