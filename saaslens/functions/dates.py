@@ -28,9 +28,6 @@ def week_start(col) -> Column:
     return F.trunc(F.to_date(_c(col)), "week")
 
 
-def month_end(col) -> Column:
-    return F.last_day(F.to_date(_c(col)))
-
 
 def hour_start(col) -> Column:
     """timestamp_ntz truncated to the hour."""

@@ -69,8 +69,3 @@ def cents(amount) -> Column:
 def money_mean(total, count, precision: int = 14) -> Column:
     """Mean of money values (sum in cents / count), rounded half up to cents."""
     return half_up_ratio(cents(total), _int(count) * _int(100), 2, precision)
-
-
-def mean_half_up(total, count, scale: int, precision: int) -> Column:
-    """Mean of integral values, rounded half up to ``scale`` places."""
-    return half_up_ratio(total, count, scale, precision)

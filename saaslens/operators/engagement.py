@@ -197,16 +197,21 @@ def weekly_active_users(product_events: DataFrame) -> DataFrame:
 
 
 def daily_active_users(product_events: DataFrame) -> DataFrame:
-    """Distinct users per day, with the day's share of its month's users."""
-    pairs = product_events.select(
-        F.to_date("event_timestamp").alias("activity_date"), "user_id"
-    ).distinct()
-    daily = pairs.groupBy("activity_date").agg(F.count("user_id").alias("dau"))
-    monthly = pairs.groupBy(month_start("activity_date").alias("_month")).agg(
-        F.count_distinct("user_id").alias("mau")
+    """Distinct active users per day, with their share of the month's active users.
+
+    Each user's days of a month are gathered once (31 at most). The first of
+    them also counts the user for the month. Days with unknown users only have none.
+    """
+    days = (
+        product_events.groupBy("user_id", month_start("event_timestamp").alias("_month"))
+        .agg(F.collect_set(F.to_date("event_timestamp")).alias("_days"))
+        .select("user_id", "_month", F.posexplode("_days").alias("_i", "activity_date"))
     )
-    out = daily.join(monthly, month_start("activity_date") == F.col("_month"))
-    return out.select(
+    daily = days.groupBy("_month", "activity_date").agg(
+        F.count("user_id").alias("dau"), F.count(F.when(F.col("_i") == 0, F.col("user_id"))).alias("_first")
+    )
+    mau = F.sum("_first").over(Window.partitionBy("_month"))  # one row per day
+    return daily.withColumn("mau", mau).select(
         "activity_date", "dau", "mau", pct(F.col("dau"), F.col("mau")).alias("stickiness_pct")
     )
 
@@ -275,60 +280,46 @@ def feature_adoption(users: DataFrame, product_events: DataFrame) -> DataFrame:
 def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Split each user's events into sessions broken by more than ``gap_minutes``.
 
-    The ordering work runs per (user, hour): each task sorts one user-hour.
-    A second window over one summary row per user-hour (bounded by the
-    calendar) carries the previous hour's last timestamp and the number of
-    sessions started so far, so session numbers are global per user.
+    Events are ordered per user and hour and collapsed into the parts of
+    sessions that lie in that hour. Only these parts, whose number the
+    calendar bounds, are ordered per user to join them across hours.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    ev = distinct_events(product_events, ["event_id", "user_id", "event_timestamp", "event_type"]).where(
-        F.col("user_id").isNotNull()
-    )
-    ev = ev.withColumn("_hour", hour_start("event_timestamp"))
-    w_in = Window.partitionBy("user_id", "_hour").orderBy("event_timestamp")
-    prev = F.lag("event_timestamp").over(w_in)
-    step = ev.withColumn("_prev", prev).withColumn(
-        "_gap",
-        F.when(
-            F.col("_prev").isNotNull()
-            & (micros_between("_prev", "event_timestamp") > gap_us),
-            1,
-        ).otherwise(0),
-    )
-    step = step.withColumn(
-        "_inner_cum", F.sum("_gap").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    hours = step.groupBy("user_id", "_hour").agg(
-        F.min("event_timestamp").alias("_min"),
-        F.max("event_timestamp").alias("_max"),
-        F.sum("_gap").alias("_inner_new"),
+
+    def starts(previous_end, start):
+        return F.when(micros_between(previous_end, start) <= gap_us, 0).otherwise(1)
+
+    events = (
+        distinct_events(product_events, ["event_id", "user_id", "event_timestamp", "event_type"])
+        .where(F.col("user_id").isNotNull())
+        .withColumn("_hour", hour_start("event_timestamp"))
     )
-    w_hours = Window.partitionBy("user_id").orderBy("_hour")
-    prev_max = F.lag("_max").over(w_hours)
-    hours = hours.withColumn(
-        "_first_new",
-        F.when(
-            prev_max.isNull() | (micros_between(prev_max, "_min") > gap_us), 1
-        ).otherwise(0),
+    in_hour = Window.partitionBy("user_id", "_hour").orderBy("event_timestamp", "event_id")
+    parts = (
+        events.withColumn("_new", starts(F.lag("event_timestamp").over(in_hour), F.col("event_timestamp")))
+        .withColumn("_part", F.sum("_new").over(in_hour))
+        .groupBy("user_id", "_hour", "_part")
+        .agg(
+            F.min("event_timestamp").alias("_start"),
+            F.max("event_timestamp").alias("_end"),
+            F.count(F.lit(1)).alias("_events"),
+            F.collect_set("event_type").alias("_types"),
+        )
     )
-    hours = hours.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_first_new") + F.col("_inner_new")).over(
-                w_hours.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("user_id", "_hour", "_offset", "_first_new")
-    numbered = step.join(hours, ["user_id", "_hour"]).withColumn(
-        "_session", F.col("_offset") + F.col("_first_new") + F.col("_inner_cum")
+    in_user = Window.partitionBy("user_id").orderBy("_start")
+    return (
+        parts.withColumn("_new", starts(F.lag("_end").over(in_user), F.col("_start")))
+        .withColumn("_session", F.sum("_new").over(in_user))
+        .select("*", F.posexplode_outer("_types").alias("_i", "_type"))
+        .groupBy("user_id", "_session")
+        .agg(
+            F.min("_start").alias("session_start"),
+            F.max("_end").alias("session_end"),
+            F.sum(F.when(F.coalesce("_i", F.lit(0)) == 0, F.col("_events"))).alias("events"),
+            F.count_distinct("_type").alias("distinct_event_types"),
+        )
+        .drop("_session")
     )
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count("event_id").alias("events"),
-        F.count_distinct("event_type").alias("distinct_event_types"),
-    ).drop("_session")
 
 
 def activation_gap_users(users: DataFrame, product_events: DataFrame) -> DataFrame:

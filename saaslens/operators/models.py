@@ -173,12 +173,15 @@ def score_churn(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of canceling per user, with a risk decile (10 = riskiest).
 
     Decile bounds come from one distributed quantile sketch over all scores
-    (a scalar subquery), so no ranking window gathers users in one task.
+    (a scalar subquery), so no ranking window gathers users in one task. The
+    scores are stored once before that, so features aren't computed twice.
     """
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(features).select(
-        "user_id", "plan_name", vector_to_array("probability")[1].alias("churn_probability")
+    scored = cut_lineage(
+        model.transform(features).select(
+            "user_id", "plan_name", vector_to_array("probability")[1].alias("churn_probability")
+        )
     )
     bounds = scored.agg(
         F.percentile_approx("churn_probability", [i / 10 for i in range(1, 10)], 10_000)

@@ -8,9 +8,12 @@ stored result read back: what a downstream reader would see.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from saaslens.operators import acquisition
+from saaslens.operators import acquisition, models
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality, spellings
@@ -66,23 +69,24 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingest(spark: SparkSession, data_dir: str, job: str) -> EventIngest:
-    root = job_folder(spark, job, data_dir)
+def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
+    """The stored events and counts, after taking in what has arrived since the last run."""
+    root = job_folder(spark, "event_ingest", data_dir)
     ingest = EventIngest(spark, f"{root}/tables")
     ingest.run(f"{data_dir.rstrip('/')}/product_events.parquet", f"{root}/checkpoint")
     return ingest
 
 
 def streaming_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "streaming_event_ingest").events()
+    return _ingest(spark, data_dir).events()
 
 
 def streaming_event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "streaming_event_counts_hourly").hourly_counts()
+    return _ingest(spark, data_dir).hourly_counts()
 
 
 def streaming_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ingest(spark, data_dir, "streaming_active_users_daily").daily_active_users()
+    return _ingest(spark, data_dir).daily_active_users()
 
 
 def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,42 +99,43 @@ def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_HORIZON_DAYS = 90
 
 
-def _model_inputs(spark: SparkSession, data_dir: str):
+def _features(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return t.users, t.product_events, t.support_tickets, t.subscriptions, t.plans
-
+    return models.user_features(t.users, t.product_events, t.support_tickets, t.subscriptions, t.plans, as_of)
 
-def _train(spark: SparkSession, data_dir: str, as_of: str):
-    from datetime import date, timedelta
 
-    from saaslens.operators import models
-
-    users, events, tickets, subs, plans = _model_inputs(spark, data_dir)
-    cutoff = (date.fromisoformat(as_of) - timedelta(days=TRAIN_HORIZON_DAYS)).isoformat()
-    features = models.user_features(users, events, tickets, subs, plans, cutoff)
-    labels = models.churn_labels(subs, cutoff, TRAIN_HORIZON_DAYS)
-    model, metrics = models.train_churn_model(models.labelled_examples(features, labels))
-    return model, metrics, (users, events, tickets, subs, plans)
+def _model_store(spark: SparkSession, data_dir: str, as_of: str) -> TableStore:
+    return TableStore(spark, f"{job_folder(spark, 'churn_model', data_dir)}/{as_of}")
 
 
 def churn_model_train(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
     """Train on features before ``as_of`` - 90 days, labelled by cancellations
-    in the following 90 days; store the model; return held-out metrics."""
-    model, metrics, _ = _train(spark, data_dir, as_of)
-    model.write().save(f"{job_folder(spark, 'churn_model_train', data_dir)}/{new_version()}")
+    in the following 90 days; store the model; return held-out metrics.
+
+    The metrics are stored last, under the model's version, so a version with
+    metrics has a whole model.
+    """
+    cutoff = (date.fromisoformat(as_of) - timedelta(days=TRAIN_HORIZON_DAYS)).isoformat()
+    labels = models.churn_labels(table(spark, data_dir, "subscriptions"), cutoff, TRAIN_HORIZON_DAYS)
+    model, metrics = models.train_churn_model(models.labelled_examples(_features(spark, data_dir, cutoff), labels))
+    store, version = _model_store(spark, data_dir, as_of), new_version()
+    model.write().save(store.version_path("model", version))
+    store.write(metrics, "metrics", version=version)
     return metrics
 
 
 def churn_model_score(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
-    """Score every subscriber active on ``as_of`` with a freshly trained model."""
-    from saaslens.operators import models
+    """Score every subscriber active on ``as_of`` with the newest stored model.
 
-    model, _, inputs = _train(spark, data_dir, as_of)
-    return models.score_churn(model, models.user_features(*inputs, as_of))
+    A model is trained first if this input has none yet.
+    """
+    store = _model_store(spark, data_dir, as_of)
+    if not store.exists("metrics"):
+        churn_model_train(spark, data_dir, as_of)
+    model = PipelineModel.load(store.version_path("model", store.current_version("metrics")))
+    return models.score_churn(model, _features(spark, data_dir, as_of))
 
 
 def engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from saaslens.operators import models
-
     t = read_tables(spark, data_dir)
     return models.engagement_clusters(t.users, t.product_events, t.subscriptions)

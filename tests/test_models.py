@@ -6,6 +6,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
+from saaslens.operators import models
 from saaslens.plans import jobs, maintenance
 from saaslens.sources.tables import read_tables
 from tests.conftest import data_root
@@ -52,6 +56,17 @@ def test_approx_resolution_percentiles_match_exact_ranks(spark):
         assert math.isclose(row.p90_hours, _nearest_rank(values, 0.9), rel_tol=1e-9)
 
 
+def test_churn_model_finds_a_signal_and_only_that(spark):
+    """Made-up users: those without recent events cancel, in one set of them at random."""
+    features = [F.rand(i).alias(name) for i, name in enumerate(models.FEATURES)]
+    examples = spark.range(4000).select(F.col("id").alias("user_id"), *features)
+    auc = {}
+    for name, leaves in {"signal": F.col(models.FEATURES[0]) < 0.3, "chance": F.rand(99) < 0.3}.items():
+        _, metrics = models.train_churn_model(examples.withColumn("label", leaves.cast("double")))
+        auc[name] = metrics.first().holdout_auc
+    assert auc["signal"] > 0.95 and 0.4 < auc["chance"] < 0.6
+
+
 def test_churn_model_trains_and_scores_every_current_subscriber(spark):
     folder = f"{data_root()}/{FOLDER}"
     metrics = maintenance.churn_model_train(spark, folder).collect()
@@ -60,7 +75,9 @@ def test_churn_model_trains_and_scores_every_current_subscriber(spark):
     assert m.examples > 0 and 0 <= m.positives <= m.examples
     assert 0.0 <= m.holdout_auc <= 1.0
 
-    scores = maintenance.churn_model_score(spark, folder).collect()
+    with pytest.MonkeyPatch.context() as patch:  # scoring takes the stored model
+        patch.setattr(models, "train_churn_model", None)
+        scores = maintenance.churn_model_score(spark, folder).collect()
     subs = read_tables(spark, folder).subscriptions.collect()
     users = {u.user_id for u in read_tables(spark, folder).users.collect()}
     import datetime as dt

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from saaslens.operators import acquisition, engagement, retention, revenue
+from saaslens.operators import acquisition, engagement, retention, revenue, support
 from saaslens.sources import spellings
 from saaslens.sources.schemas import SCHEMAS
 from saaslens.sources.store import TableStore
@@ -135,3 +135,33 @@ def test_spellings_merge_into_the_most_used(spark, scratch):
     )
     again = spellings.spellings(cleaned)
     assert again.where("raw_value <> standard_value").isEmpty()
+
+
+def test_priorities_come_in_order_of_urgency(spark):
+    start = dt.datetime(2024, 1, 1)
+    names = ["low", None, "Low", "High", "P2", "Urgent", "Medium"]
+    rows = [(i, 1, start, start + dt.timedelta(hours=i), name, None, None) for i, name in enumerate(names)]
+    out = support.resolution_by_priority(spark.createDataFrame(rows, SCHEMAS["support_tickets"])).collect()
+    assert [(r.priority, float(r.avg_resolution_hours)) for r in out] == [
+        ("Urgent", 5), ("High", 3), ("Medium", 6), ("Low", 2), ("P2", 4), ("low", 0), (None, 1),
+    ]
+
+
+def test_backlog_fills_quiet_days_and_ends_with_the_last_ticket(spark):
+    at = lambda day: dt.datetime(2024, 1, day, 12)
+    spans = [(2, 5), (2, None), (3, 1), (6, 9)]
+    rows = [(i, 1, at(a), at(b) if b else None, None, None, None) for i, (a, b) in enumerate(spans)]
+    tickets = spark.createDataFrame(rows * 2, SCHEMAS["support_tickets"])
+    assert sorted((r[0].day, *r[1:]) for r in support.ticket_backlog_daily(tickets).collect()) == [
+        (2, 2, 0, 2), (3, 1, 0, 2), (4, 0, 0, 2), (5, 0, 1, 1), (6, 1, 0, 2),
+    ]
+
+
+def test_sessions_join_across_hours(spark):
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    moments = [at(9, 50), at(10, 20), at(10, 51), at(11, 10), at(11, 41)]
+    rows = [(i, 1, moment, "login" if i % 2 else "comment", "core") for i, moment in enumerate(moments)]
+    out = engagement.event_sessions(spark.createDataFrame(rows * 2, SCHEMAS["product_events"]))
+    assert sorted(map(tuple, out.collect())) == [
+        (1, at(9, 50), at(10, 20), 2, 2), (1, at(10, 51), at(11, 10), 2, 2), (1, at(11, 41), at(11, 41), 1, 1),
+    ]
