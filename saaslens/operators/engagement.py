@@ -199,15 +199,18 @@ def weekly_active_users(product_events: DataFrame) -> DataFrame:
 def daily_active_users(product_events: DataFrame) -> DataFrame:
     """Distinct active users per day, with their share of the month's active users.
 
-    Each user's days of a month are gathered once (31 at most). The first of
-    them also counts the user for the month. Days with unknown users only have none.
+    Each user's days of a month are gathered as the bits of one number. The
+    first of them also counts the user for the month. Days with unknown users
+    only have none.
     """
+    active = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda day: F.getbit(F.col("_days"), day - 1) == 1)
     days = (
-        product_events.groupBy("user_id", month_start("event_timestamp").alias("_month"))
-        .agg(F.collect_set(F.to_date("event_timestamp")).alias("_days"))
-        .select("user_id", "_month", F.posexplode("_days").alias("_i", "activity_date"))
+        product_events.select("user_id", F.to_date("event_timestamp").alias("activity_date"))
+        .groupBy("user_id", month_start("activity_date").alias("_month"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("activity_date") - 1)).alias("_days"))
+        .select("user_id", "_month", F.posexplode(active).alias("_i", "_day"))
     )
-    daily = days.groupBy("_month", "activity_date").agg(
+    daily = days.groupBy("_month", F.date_add("_month", F.col("_day") - 1).alias("activity_date")).agg(
         F.count("user_id").alias("dau"), F.count(F.when(F.col("_i") == 0, F.col("user_id"))).alias("_first")
     )
     mau = F.sum("_first").over(Window.partitionBy("_month"))  # one row per day
