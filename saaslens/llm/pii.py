@@ -1,12 +1,13 @@
 """Find personal data, and words of the corpus that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.
-A name or nickname that keeps appearing beside one such value reveals it even
-where the value itself is masked. The corpus shows how strongly: for each
-word seen near a value in several independent passages, the share of the
-documents with the word that also hold the value, and the information in
-bits that the word gives about it. Words above both thresholds are masked
-too, wherever they appear.
+A name or nickname that keeps appearing in documents with one such value
+reveals it even where the value itself is masked. The corpus shows how
+strongly: for each word, the share of the documents with the word that also
+hold the value, and the information in bits that the word gives about it.
+Near copies count as one document, and of the share only its lower confidence
+bound counts, so that a few documents suffice for a rare name but a single one
+never does. Words above both thresholds are masked too, wherever they appear.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saaslens.llm.neardup import near_duplicates
 from saaslens.llm.textops import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -33,9 +36,6 @@ _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + _ADDRESS)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
-#: Characters on each side of a value in which words count as being near it.
-NEAR = 80
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,48 +82,77 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, stamp, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
             text = text.as_py() or ""
             spans = base_spans(text)
-            near = []
-            for kind, found in spans.items():
-                for a, b in found:
-                    value = text[a:b].lower() if kind == "email" else re.sub("[^0-9.]", "", text[a:b])
-                    around = f"{text[max(0, a - NEAR):a]}\n{text[b:b + NEAR]}"
-                    words = {w.lower() for w in _WORD.findall(around)}
-                    if words:
-                        passage = min(map(_hash, words))
-                        near += [{"value": _hash(value), "passage": passage, "word": w} for w in words]
-            rows.append((key, stamp, *(len(spans[k]) for k in KINDS[:4]), spelled(spans), near))
-        kinds = [*[pa.int64()] * 6, pa.string(), pa.list_(pa.struct([("value", pa.int64()), ("passage", pa.int64()), ("word", pa.string())]))]
-        names = ["doc_id", "stamp", "n_email", "n_ip", "n_card", "n_phone", "base", "near"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, kinds)], names=names)
-
-
-def _words() -> F.Column:
+            held = {
+                _hash(text[a:b].lower() if kind == "email" else re.sub("[^0-9.]", "", text[a:b]))
+                for kind, found in spans.items()
+                for a, b in found
+            }
+            rows.append((key, stamp, *(len(spans[k]) for k in KINDS[:4]), spelled(spans), sorted(held), text if held else None))
+        kinds = [*[pa.int64()] * 6, pa.string(), pa.list_(pa.int64()), pa.string()]
+        names = ["doc_id", "stamp", "n_email", "n_ip", "n_card", "n_phone", "base", "held", "text"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 9, kinds)], names=names)
+
+
+def _words() -> Column:
     """The distinct lower-cased words of a text, of three letters or more."""
-    return F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    return F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 3)
 
 
-def revealing_words(texts: DataFrame, scanned: DataFrame, passages: int, share: float, bits: float) -> DataFrame:
+def least_share(part: Column, whole: Column, confidence: float) -> Column:
+    """The lower bound of Wilson's interval for the share that ``part`` of ``whole`` cases suggest."""
+    z = NormalDist().inv_cdf(confidence)
+    p = part / whole
+    return (p + z * z / 2 / whole - z * F.sqrt(p * (1 - p) / whole + z * z / 4 / whole**2)) / (1 + z * z / whole)
+
+
+def _families(texts: DataFrame) -> DataFrame:
+    """``(stamp, family)`` for distinct texts; near copies share a family."""
+    return stored(near_duplicates(texts, id_column="stamp").select("stamp", F.col("component_id").alias("family")))
+
+
+def revealing_words(texts: DataFrame, scanned: DataFrame, share: float, bits: float, confidence: float) -> DataFrame:
     """``(doc_id, stamp, words)``: the documents that hold words revealing a value, with these words.
 
-    Passages count once if they share their least word hash, so copies of
-    one passage don't pass for independent evidence.
+    The texts with values are counted first. A word's share can only fall
+    once the other texts count too, so words that fail already, as ordinary
+    ones do, are not looked up in the whole corpus.
     """
-    near = scanned.where(F.size("near") > 0).select("doc_id", "stamp", F.explode("near").alias("n")).select("doc_id", "stamp", "n.*")
+    holding = stored(scanned.where(F.size("held") > 0).select("stamp", "held", "text").dropDuplicates(["stamp"]))
+    families = _families(holding)
+    values = holding.select("stamp", F.explode("held").alias("value")).join(families, "stamp")
+    holders = values.groupBy("value").agg(F.countDistinct("family").alias("holders"))
+    # A value in too few families can't be revealed by any word.
+    holders = stored(holders.where(least_share(F.col("holders"), F.col("holders"), confidence) >= share))
+    values = values.join(holders, "value")
+    words = holding.select("stamp", F.explode(_words()).alias("word"))
+    seen = words.join(families, "stamp").groupBy("word").agg(F.countDistinct("family").alias("seen"))
+    most = F.least("holders", "seen")
+    near = (
+        words.join(values.select("stamp").distinct(), "stamp", "left_semi").join(seen, "word").join(values, "stamp")
+        .where(least_share(most, F.col("seen"), confidence) >= share)
+    )
     pairs = stored(
-        near.groupBy("value", "word")
-        .agg(F.countDistinct("passage").alias("passages"), F.countDistinct("doc_id", "stamp").alias("together"))
-        .where(F.col("passages") >= passages)
+        near.groupBy("value", "word", "holders", "seen").agg(F.countDistinct("family").alias("together"))
+        .where(least_share(F.col("together"), F.col("seen"), confidence) >= share)
+        .select("value", "word", "holders")
     )
-    holders = near.groupBy("value").agg(F.countDistinct("doc_id", "stamp").alias("holders"))
+    if pairs.isEmpty():
+        return texts.sparkSession.createDataFrame([], "doc_id long, stamp long, words array<string>")
     hits = stored(
         texts.select("doc_id", "stamp", F.explode(_words()).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
     )
-    total = scanned.count()
+    places = hits.select("stamp", "word").distinct()
+    places = stored(places.join(_families(texts.join(places.select("stamp").distinct(), "stamp", "left_semi").dropDuplicates(["stamp"])), "stamp"))
+    together = (
+        places.join(pairs, "word").join(values.select("stamp", "value"), ["stamp", "value"], "left_semi")
+        .groupBy("value", "word", "holders").agg(F.countDistinct("family").alias("together"))
+    )
+    total = scanned.select("stamp").distinct().count()
+    sure = least_share(F.col("together"), F.col("count"), confidence)
     strong = (
-        pairs.join(hits.groupBy("word").count(), "word")
-        .join(holders, "value")
-        .where(F.col("together") >= share * F.col("count"))
-        .where(F.log2(F.col("together") / F.col("count") * total / F.col("holders")) >= bits)
+        together.join(places.groupBy("word").agg(F.countDistinct("family").alias("count")), "word")
+        .where(sure >= share)
+        .where(F.log2(sure * total / F.col("holders")) >= bits)
     )
     found = hits.join(strong.select("word").distinct(), "word", "left_semi")
     return found.groupBy("doc_id", "stamp").agg(F.collect_set("word").alias("words"))
@@ -144,29 +173,29 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string())], names=["doc_id", "stamp", "terms"])
 
 
-def _scanned(documents: DataFrame, passages: int, share: float, bits: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _scanned(documents: DataFrame, share: float, bits: float, confidence: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The texts, what the patterns found in them, and the documents with revealing words."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("stamp"), F.coalesce("text", F.lit("")).alias("text"))
     schema = (
         "doc_id long, stamp long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-        "near array<struct<value: long, passage: long, word: string>>"
+        "held array<long>, text string"
     )
     scanned = stored(texts.mapInArrow(_scan, schema))
     # Stored, so that its true size decides how it is joined to the texts.
-    return texts, scanned, stored(revealing_words(texts, scanned, passages, share, bits))
+    return texts, scanned, stored(revealing_words(texts, scanned, share, bits, confidence))
 
 
-def find_personal_data(documents: DataFrame, passages: int = 5, share: float = 0.5, bits: float = 5.0) -> DataFrame:
+def find_personal_data(documents: DataFrame, share: float = 0.5, bits: float = 5.0, confidence: float = 0.9) -> DataFrame:
     """``(doc_id, stamp, n_email, n_ip, n_card, n_phone, base, spans)`` for each document.
 
     ``base`` lists the spans found by pattern and ``spans`` also those of
-    revealing words: seen near one value in ``passages`` independent
-    passages, with at least ``share`` of the word's documents holding the
-    value and ``bits`` bits of information about it. Both are strings of
+    revealing words: at least ``share`` of the word's documents hold one
+    value, as far as their number tells with ``confidence``, and the word gives
+    ``bits`` bits of information about it. Both are strings of
     ``kind:start:end``. ``stamp`` is a hash of the text. Null texts count as
     empty and give no spans; repeated rows are judged alike.
     """
-    texts, scanned, words = _scanned(documents, passages, share, bits)
+    texts, scanned, words = _scanned(documents, share, bits, confidence)
     terms = (
         texts.join(words, ["doc_id", "stamp"])
         .select("doc_id", "stamp", "text", "words")
@@ -174,7 +203,7 @@ def find_personal_data(documents: DataFrame, passages: int = 5, share: float = 0
         .dropDuplicates(["doc_id", "stamp"])
     )
     both = F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("terms", F.lit("")))
-    return scanned.drop("near").join(terms, ["doc_id", "stamp"], "left").withColumn("spans", both).drop("terms")
+    return scanned.drop("held", "text").join(terms, ["doc_id", "stamp"], "left").withColumn("spans", both).drop("terms")
 
 
 def mask(text: str, words: set[str] = frozenset()) -> str:
@@ -190,13 +219,13 @@ def mask(text: str, words: set[str] = frozenset()) -> str:
     return "".join([*parts, text[done:]])
 
 
-def mask_personal_data(documents: DataFrame, passages: int = 5, share: float = 0.5, bits: float = 5.0) -> DataFrame:
+def mask_personal_data(documents: DataFrame, share: float = 0.5, bits: float = 5.0, confidence: float = 0.9) -> DataFrame:
     """``documents`` with each found span replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Takes the thresholds of :func:`find_personal_data`. Other columns stay as
     they are, and so does a null text.
     """
-    words = _scanned(documents, passages, share, bits)[2]
+    words = _scanned(documents, share, bits, confidence)[2]
     listed = words.select(F.col("doc_id").alias("_id"), F.col("stamp").alias("_stamp"), F.col("words").alias("_words"))
     same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_stamp"))
 

@@ -78,6 +78,27 @@ def test_personal_data_and_revealing_words(spark):
     assert pii.find_personal_data(documents.limit(0)).collect() == []
 
 
+def test_few_documents_reveal_a_name_far_from_the_address(spark):
+    """Invented names and addresses: a greeting, a long signature, and near copies of one page."""
+    rng = random.Random(7)
+    fillers = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(fillers, k=n))
+
+    rows = [(i, f"Dear Quillfeather, {prose(80)} write to quill@example.org") for i in range(2)]
+    rows += [(10 + i, f"{prose(90)} Brambleworth {'of the old mill by the river ' * 4} bram@example.org") for i in range(12)]
+    page = prose(200)
+    rows += [(100 + i, f"Marrowdale {page} office@example.org {i}") for i in range(9)]
+    rows += [(200 + i, f"dear {prose(60)} write to of the old mill by the river") for i in range(900)]
+    rows += [(2001, "so was Brambleworth"), (2002, "and Marrowdale")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in pii.mask_personal_data(documents).collect()}
+    assert texts[0].startswith("Dear [TERM], word") and "[TERM] of the old mill" in texts[10]
+    assert texts[2001] == "so was [TERM]" and texts[2002] == "and Marrowdale" and texts[100].startswith("Marrowdale word")
+    assert not any("[TERM]" in texts[200 + i] for i in range(900))
+
+
 def test_longest_rule_wins(spark):
     cases = {
         "http://A.NET/x": "net/", "http://a.net": None, "http://b.example.net/en/1?x": "example.net/en/", "http://b.example.net/en": "net/",
