@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saaslens.llm.textops import stored
+
 #: Notices by which licences announce themselves in headers and licence files.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -42,12 +44,7 @@ def licence_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
     spark = files.sparkSession
     notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, said string")
     terms = notices.select("notice", F.explode(_words(F.col("said"))).alias("word")).groupBy("notice", "word").agg(F.count("*").alias("times"))
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for r in terms.select("word").distinct().collect() for w in r})])
     total = files.count()
-    common = (
-        files.select(F.explode(F.array_intersect(_words(F.col("text")), vocabulary)).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("holders"))
-    )
 
     def rarity(holders: str) -> Column:
         return F.log(F.lit(total + 1.0) / (F.coalesce(holders, F.lit(0)) + 1)) + 1
@@ -58,8 +55,14 @@ def licence_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
         .where(F.col("line").rlike(SPEAKS))
     )
     # Equal lines are compared once.
-    distinct = lines.select("line").distinct()
+    distinct = stored(lines.select("line").distinct())
     counts = distinct.select("line", F.explode(_words(F.col("line"))).alias("word")).groupBy("line", "word").agg(F.count("*").alias("n"))
+    # Ordinary words of a line need their true frequency too, or they would outweigh the notice.
+    vocabulary = stored(counts.select("word").union(terms.select("word")).distinct())
+    common = stored(
+        files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(vocabulary, "word", "left_semi")
+        .groupBy("word").agg(F.count("*").alias("holders"))
+    )
     weighed = counts.join(common, "word", "left").select("line", "word", (F.col("n") * rarity("holders")).alias("w"))
     known = terms.join(common, "word", "left").select("notice", "word", (F.col("times") * rarity("holders")).alias("v"))
     line_length = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("line_length"))
