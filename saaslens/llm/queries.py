@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saaslens.llm import decontaminate, language, neardup, pieces, pii, records, toxicity, urls, vptree
+from saaslens.llm import chat, codes, decontaminate, language, neardup, phrases, pieces, pii, records, toxicity, urls, vptree
+from saaslens.llm.textops import stored
 from saaslens.sources.store import shared_root
 
 #: Allowed and blocked sites: (verdict, host, path).
@@ -88,3 +89,47 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     found = pii.find_personal_data(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations in windows, and describe what a reader of the windows gets back.
+
+    One row per conversation: its turns and the texts to learn, as digests.
+    The turns of one conversation come together in one task for these.
+    """
+    windows = chat.format_conversations(conversations)
+    turns = chat.read_turns(F.col("formatted"))
+    new = F.slice(turns, F.col("repeated") + 1, F.size(turns))
+    spelled = F.array_join(F.transform(new, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(chat.read_targets(F.col("formatted"), F.col("targets")), "")
+    read = windows.select(
+        "conv_id", "stretch", "window", F.size(new).alias("n"), spelled.alias("spelled"), learned.alias("learned"), F.length("formatted").alias("chars")
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("stretch", "window", "spelled", "learned")))
+    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"), ordered.alias("w"))
+    learned = F.array_join(F.col("w.learned"), "")
+    return whole.select(
+        "conv_id", "n_turns", F.sha2(F.array_join(F.col("w.spelled"), ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector, its error, and the error of all vectors with its label."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = codes.learn_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(codes.compress_vectors(vectors, books))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrases.mine_phrases(table(spark, data_dir, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= 2000)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
