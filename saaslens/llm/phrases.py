@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +29,24 @@ from saaslens.llm.textops import chunks, keys, mix, stored, text_bytes
 
 #: Bits of the map of frequent phrases that every task gets (8 MB).
 MAP_BITS = 26
-CHUNK = 16_000_000
-_SPACE, _TAB = 32, 9
-_BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
+#: What each byte does: 0 is part of a word, 1 ends a word, 2 ends a piece of text.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[32, 9]] = 1
+_KIND[[*b".,;:!?", *range(10, 14)]] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASES = [int(k) | 1 for k in keys(2, 11)]
-_BYTES = [keys(256, 12), keys(256, 13)]
+_LETTERS = keys(256, 12)
+_BASES = [int(k) | 1 for k in keys(3, 11)]
 
 
 @dataclass
 class Words:
-    """The words of some texts, each with a space before it, in one buffer.
+    """The words of some texts: their letters one after the other, and where each word begins and the last one ends.
 
-    ``at`` holds where each word begins and the end of the buffer, ``piece``
-    the number of its piece of text, ``bounds`` the first word of each text.
+    ``piece`` holds the number of each word's piece of text, ``bounds`` the first word of each text.
     """
 
-    data: np.ndarray
+    letters: np.ndarray
     at: np.ndarray
     piece: np.ndarray
     bounds: np.ndarray
@@ -59,41 +59,52 @@ class Words:
         return out
 
     def phrase(self, word: int, size: int) -> str:
-        return self.data[self.at[word] + 1 : self.at[word + size]].tobytes().decode()
+        return b" ".join(self.letters[self.at[i] : self.at[i + 1]].tobytes() for i in range(word, word + size)).decode()
 
 
 def split_words(column: pa.Array) -> Words:
     """Cut texts into pieces at punctuation and line breaks, and those into words at spaces and tabs; A-Z count as a-z."""
     raw, offsets = text_bytes(column)
-    breaks = _BREAKS[raw]
-    solid = ~breaks & (raw != _SPACE) & (raw != _TAB)
+    kind = _KIND[raw]
+    solid = kind == 0
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[heads] = solid[heads]
     begins = np.flatnonzero(first)
-    breaks = breaks.astype(np.int64)
-    breaks[heads] += 1
-    number = np.cumsum(first)[solid]
-    data = np.full(len(number) + len(begins), _SPACE, np.uint8)
-    data[np.arange(len(number)) + number] = _LOWER[raw[solid]]
-    places = np.append(np.cumsum(solid)[begins] - 1, len(number)) + np.arange(len(begins) + 1)
-    return Words(data, places, np.cumsum(breaks)[begins], np.searchsorted(begins, offsets))
+    breaks = np.sort(np.append(np.flatnonzero(kind == 2), heads))
+    letters = _LOWER[raw[solid]]
+    at = np.append(np.flatnonzero(first[solid]), len(letters))
+    return Words(letters, at, np.searchsorted(breaks, begins, side="right"), np.searchsorted(begins, offsets))
+
+
+@lru_cache(maxsize=6)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
+
+
+def _slices(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of ``values`` times powers of ``base``, and what turns a difference of two into a hash of the slice."""
+    size = 1 << len(values).bit_length()
+    sums = np.append(np.uint64(0), np.cumsum(values * _powers(base, size)[: len(values)]))
+    return sums, _powers(pow(base, -1, 2**64), size)[: len(sums)]
 
 
 class Fingerprints:
-    """Hashes of any slice between two words, from running sums of bytes times powers of a base."""
+    """Two independent hashes of any run of words."""
 
-    def __init__(self, words: Words, which: int, langs: np.ndarray):
-        self.at, self.langs = words.at, langs
-        base = _BASES[which]
-        powers = np.cumprod(np.full(len(words.data) + 1, base, np.uint64))
-        self.sums = np.append(np.uint64(0), np.cumsum(_BYTES[which][words.data] * powers[:-1]))[words.at]
-        self.shifts = np.cumprod(np.full(len(words.data) + 1, pow(base, -1, 2**64), np.uint64))[words.at]
+    def __init__(self, words: Words, langs: np.ndarray):
+        sums, shifts = _slices(_LETTERS[words.letters], _BASES[0])
+        values = mix((sums[words.at[1:]] - sums[words.at[:-1]]) * shifts[words.at[:-1]])
+        # The second hash also looks at the length and the last letter of each word.
+        extra = _LETTERS[words.letters[words.at[1:] - 1]] * np.diff(words.at).astype(np.uint64)
+        self.tables = _slices(values, _BASES[1]), _slices(values ^ extra, _BASES[2])
+        self.langs = langs
 
-    def of(self, begins: np.ndarray, size: int) -> np.ndarray:
+    def of(self, begins: np.ndarray, size: int, which: int = 0) -> np.ndarray:
         """Hashes of the phrases of ``size`` words that begin at these words, for their language."""
-        return mix((self.sums[begins + size] - self.sums[begins]) * self.shifts[begins] + self.langs[begins])
+        sums, shifts = self.tables[which]
+        return mix((sums[begins + size] - sums[begins]) * shifts[begins] + self.langs[begins])
 
 
 def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -106,23 +117,23 @@ def _count(size: int, shorter):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shorter.value, np.uint8) if shorter else None
-        for batch in chunks(batches, "text", CHUNK, 100_000):
+        for batch in chunks(batches, "text"):
             words = split_words(batch.column("text"))
             many = np.diff(words.bounds)
             langs = np.repeat(batch.column("tongue").to_numpy().view(np.uint64), many)
-            first, second = Fingerprints(words, 0, langs), Fingerprints(words, 1, langs)
+            prints = Fingerprints(words, langs)
             allowed = words.runs(size)
             if bitmap is not None:
                 known = np.zeros(len(langs) + 1, bool)
                 inner = np.arange(max(0, len(langs) - size + 2))
-                known[inner] = _is_marked(bitmap, first.of(inner, size - 1))
+                known[inner] = _is_marked(bitmap, prints.of(inner, size - 1))
                 allowed &= known[:-1] & known[1:]
             begins = np.flatnonzero(allowed)
-            hashes, checks = first.of(begins, size), second.of(begins, size)
+            hashes, checks = prints.of(begins, size), prints.of(begins, size, 1)
             if size == 1:
                 starts = words.bounds[:-1][many > 0]
-                begins, hashes = np.append(begins, starts), np.append(hashes, first.of(starts, 0))
-                checks = np.append(checks, second.of(starts, 0))
+                begins, hashes = np.append(begins, starts), np.append(hashes, prints.of(starts, 0))
+                checks = np.append(checks, prints.of(starts, 0, 1))
                 weight = np.append(np.ones(len(langs), np.int64), many[many > 0])
             else:
                 weight = np.ones(len(begins), np.int64)
@@ -157,7 +168,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, places in enumerate(batch.column("places").to_pylist()):
             words = split_words(batch.column("text")[i : i + 1])
             langs = np.repeat(batch.column("tongue")[i : i + 1].to_numpy().view(np.uint64), len(words.piece))
-            hashes = Fingerprints(words, 0, langs)
+            hashes = Fingerprints(words, langs)
             lang = batch.column("lang")[i].as_py()
             for p in places:
                 same = p["word"] + p["size"] <= len(langs) and hashes.of(np.array([p["word"]]), p["size"]).view(np.int64)[0] == p["hash"]
