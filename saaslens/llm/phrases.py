@@ -112,8 +112,15 @@ def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(size: int, shorter):
-    """Fingerprint counts of all phrases of ``size`` words; with size 1 also, as fingerprint of no words, those of each language."""
+def _tally(hashes: np.ndarray, checks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct fingerprint, and the weight of all its places. A fingerprint may come up more than once."""
+    order = np.argsort(hashes)
+    new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0))[: len(order)]
+    return order[new], np.add.reduceat(weights[order], np.flatnonzero(new)) if len(order) else weights
+
+
+def _count(sizes: range, shorter):
+    """Fingerprint counts of all phrases of these sizes; with words also those of each language, as phrase of no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shorter.value, np.uint8) if shorter else None
@@ -122,32 +129,24 @@ def _count(size: int, shorter):
             many = np.diff(words.bounds)
             langs = np.repeat(batch.column("tongue").to_numpy().view(np.uint64), many)
             prints = Fingerprints(words, langs)
-            allowed = words.runs(size)
+            known = np.ones(len(langs) + 1, bool)
             if bitmap is not None:
-                known = np.zeros(len(langs) + 1, bool)
-                inner = np.arange(max(0, len(langs) - size + 2))
-                known[inner] = _is_marked(bitmap, prints.of(inner, size - 1))
-                allowed &= known[:-1] & known[1:]
-            begins = np.flatnonzero(allowed)
-            hashes, checks = prints.of(begins, size), prints.of(begins, size, 1)
-            if size == 1:
-                starts = words.bounds[:-1][many > 0]
-                begins, hashes = np.append(begins, starts), np.append(hashes, prints.of(starts, 0))
-                checks = np.append(checks, prints.of(starts, 0, 1))
-                weight = np.append(np.ones(len(langs), np.int64), many[many > 0])
-            else:
-                weight = np.ones(len(begins), np.int64)
-            order = np.argsort(hashes)
-            hashes, checks = hashes[order], checks[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1]))[: len(order)]
-            group, one = np.flatnonzero(new), begins[order[new]]
-            times = np.add.reduceat(weight[order], group) if len(group) else weight
-            text = np.searchsorted(words.bounds, one, side="right") - 1
-            place = np.where(order[new] < len(langs), one - words.bounds[text], -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (hashes[new].view(np.int64), checks[new].view(np.int64), times, batch.column("stamp").to_numpy()[text], place)],
-                names=["hash", "check", "times", "stamp", "word"],
-            )
+                inner = np.arange(max(0, len(langs) - sizes[0] + 2))
+                known[inner] = _is_marked(bitmap, prints.of(inner, sizes[0] - 1))
+            for size in [0, *sizes] if 1 in sizes else sizes:
+                if size:
+                    known = known[:-1] & known[1:]  # both the phrase without its last and without its first word
+                    begins = np.flatnonzero(words.runs(size)[: len(known)] & known)
+                    weights = np.ones(len(begins), np.int64)
+                else:
+                    begins, weights = words.bounds[:-1][many > 0], many[many > 0]
+                hashes, checks = prints.of(begins, size), prints.of(begins, size, 1)
+                one, times = _tally(hashes, checks, weights)
+                text = np.searchsorted(words.bounds, begins[one], side="right") - 1
+                columns = (hashes[one].view(np.int64), checks[one].view(np.int64), times, batch.column("stamp").to_numpy()[text], begins[one] - words.bounds[text])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(np.full(len(one), size, np.int32))], names=["hash", "check", "times", "stamp", "word", "size"]
+                )
 
     return run
 
@@ -190,16 +189,17 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
         lang.alias("lang"), F.xxhash64(lang).alias("tongue"), F.xxhash64(lang, "text").alias("stamp"), "text"
     )
     levels, shorter = [], None
-    for size in range(1, longest + 1):
+    # From four words on, so few phrases are left that one pass counts all lengths.
+    for sizes in [range(n, n + 1) for n in range(1, min(longest, 3) + 1)] + [range(4, longest + 1)] * (longest > 3):
         counted = (
             texts.select("tongue", "stamp", "text")
-            .mapInArrow(_count(size, shorter), "hash long, check long, times long, stamp long, word long")
-            .groupBy("hash", "check").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"), F.min_by("word", "stamp").alias("word"))
+            .mapInArrow(_count(sizes, shorter), "hash long, check long, times long, stamp long, word long, size int")
+            .groupBy("hash", "check", "size").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"), F.min_by("word", "stamp").alias("word"))
         )
-        levels.append(stored(counted.where(F.col("times") >= least).withColumn("size", F.when(F.col("word") < 0, 0).otherwise(size))))
-        if size < longest:
+        levels.append(stored(counted.where(F.col("times") >= least)))
+        if sizes[-1] < longest:
             shorter = documents.sparkSession.sparkContext.broadcast(_bitmap(levels[-1]))
-    noted = reduce(DataFrame.union, levels).withColumn("word", F.greatest("word", F.lit(0)))
+    noted = reduce(DataFrame.union, levels)
     places = stored(noted.groupBy("stamp").agg(F.collect_list(F.struct("word", "size", "hash", "times")).alias("places")))
     holders = texts.join(places.select("stamp"), "stamp", "left_semi").dropDuplicates(["stamp"])
     return holders.join(places, "stamp").mapInArrow(_read, "lang string, phrase string, size int, times long")
