@@ -1,7 +1,9 @@
 """Language and toxicity models: held-out accuracy and odd rows."""
 
+import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,10 +26,45 @@ def test_language_accuracy_on_held_out_documents(spark, data_dir):
     assert language.identify_languages(greek, model).first().rejected
 
 
+#: The same sentence of a public declaration in languages that the documents don't have, and what isn't language at all.
+UNKNOWN = [
+    "Bütün insanlar özgür, onur ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+    "Minden emberi lény szabadon születik és egyenlő méltósága és joga van. Az emberek, ésszel és lelkiismerettel bírván, egymással szemben testvéri szellemben kell hogy viseltessenek.",
+    " ".join(f"{random.Random(i).getrandbits(128):032x}" for i in range(30)),
+]
+
+
+def test_unknown_languages_are_rejected_and_short_texts_stay(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.fit_language_model(documents)
+    unknown = spark.createDataFrame(list(enumerate(UNKNOWN)), "doc_id long, text string")
+    assert [r.rejected for r in language.identify_languages(unknown, model).collect()] == [True] * len(UNKNOWN)
+    short = documents.select("doc_id", F.array_join(F.slice(F.split("text", " "), 1, 6), " ").alias("text")).where(r"text rlike '^[\\p{L} .,]{12,}$'")
+    kept, number = language.identify_languages(short, model).agg(F.avg((~F.col("rejected")).cast("int")), F.count("*")).first()
+    assert number > 300 and kept > 0.99
+
+
+def test_distances_equal_plain_cosines(spark):
+    """Small made-up texts; every cosine is computed from plain dictionaries."""
+    rows = [(i, " ".join(random.Random(i).choices(words, k=12)), lang) for lang, words in (("x", ["abba", "caro", "dino"]), ("y", ["wuzz", "kyxy", "qopp"])) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(table)
+    for row in language.identify_languages(table, model).collect():
+        counts = language.ngram_counts(pa.array([row.text]))[0]
+        own = {i: math.log1p(n) * model.weights[i] for i, n in enumerate(counts) if n}
+        size = math.sqrt(sum(v * v for v in own.values()))
+        cosines = [(sum(v * c[i] for i, v in own.items()) / size, label) for c, label in zip(model.centroids, model.labels)]
+        assert row.lang_pred == max(cosines)[1] == row.lang and abs(row.score - max(cosines)[0]) < 1e-4
+
+
 def test_nothing_to_learn_from(spark):
     nothing = spark.createDataFrame([(1, None, "en"), (2, "text", None)], "doc_id long, text string, lang string")
-    with pytest.raises(ValueError):
-        language.fit_language_model(nothing)
+    for table in (nothing, nothing.limit(0)):
+        model = language.fit_language_model(table)
+        judged = language.identify_languages(nothing, model).orderBy("doc_id").collect()
+        assert [(r.lang_pred, r.score, r.rejected) for r in judged] == [("und", 0, True), ("und", 0, False)]
+        assert language.identify_languages(nothing.limit(0), model).collect() == []
 
 
 def test_disguised_words_are_restored_and_scored(spark):
