@@ -3,10 +3,13 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from saaslens.llm import components as links_to_groups
 from saaslens.llm import neardup
 from saaslens.llm.components import components
+from saaslens.llm.textops import stored
 
 SCHEMA = "doc_id long, text string, band string, id long"
 
@@ -86,3 +89,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(100, 160)] + [(5, i) for i in range(200, 400)] + [(7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 100 for i in range(100, 161)}, 5: 5, **{i: 5 for i in range(200, 400)}, 7: 7}
+
+
+@pytest.mark.parametrize("end", [100, 900])
+def test_long_chains_need_few_passes(spark, monkeypatch, end):
+    """A chain of 800 links, with the smallest id at either end."""
+    writes = []
+    monkeypatch.setattr(links_to_groups, "stored", lambda df: writes.append(1) or stored(df))
+    links = [(i, i + 1) for i in range(100, 900)] + [(end, 5)]
+    got = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == 802 and {r.root for r in got} == {5}
+    assert len(writes) - 2 <= 15
