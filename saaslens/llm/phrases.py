@@ -25,10 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saaslens.llm.textops import chunks, keys, mix, stored, text_bytes
+from saaslens.llm.textops import chunks, is_marked, keys, marks, mix, stored, text_bytes
 
-#: Bits of the map of frequent phrases that every task gets (8 MB).
-MAP_BITS = 26
 #: What each byte does: 0 is part of a word, 1 ends a word, 2 ends a piece of text.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[32, 9]] = 1
@@ -107,11 +105,6 @@ class Fingerprints:
         return mix((sums[begins + size] - sums[begins]) * shifts[begins] + self.langs[begins])
 
 
-def _is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - MAP_BITS)
-    return (bitmap[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _tally(hashes: np.ndarray, checks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct fingerprint, and the weight of all its places. A fingerprint may come up more than once."""
     order = np.argsort(hashes)
@@ -132,7 +125,7 @@ def _count(sizes: range, shorter):
             known = np.ones(len(langs) + 1, bool)
             if bitmap is not None:
                 inner = np.arange(max(0, len(langs) - sizes[0] + 2))
-                known[inner] = _is_marked(bitmap, prints.of(inner, sizes[0] - 1))
+                known[inner] = is_marked(bitmap, prints.of(inner, sizes[0] - 1))
             for size in [0, *sizes] if 1 in sizes else sizes:
                 if size:
                     known = known[:-1] & known[1:]  # both the phrase without its last and without its first word
@@ -151,16 +144,6 @@ def _count(sizes: range, shorter):
     return run
 
 
-def _bitmap(found: DataFrame) -> bytes:
-    """A map of 2**MAP_BITS bits with the leading bits of all fingerprints in ``found`` set."""
-    bit = F.shiftrightunsigned("hash", 64 - MAP_BITS) + 1
-    parts = found.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = bytearray(2**MAP_BITS // 8)
-    for part, bits in parts.toLocalIterator():
-        out[(part - 1) * 4096 : part * 4096] = bits
-    return bytes(out)
-
-
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -198,7 +181,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
         )
         levels.append(stored(counted.where(F.col("times") >= least)))
         if sizes[-1] < longest:
-            shorter = documents.sparkSession.sparkContext.broadcast(_bitmap(levels[-1]))
+            shorter = documents.sparkSession.sparkContext.broadcast(marks(levels[-1], "hash"))
     noted = reduce(DataFrame.union, levels)
     places = stored(noted.groupBy("stamp").agg(F.collect_list(F.struct("word", "size", "hash", "times")).alias("places")))
     holders = texts.join(places.select("stamp"), "stamp", "left_semi").dropDuplicates(["stamp"])

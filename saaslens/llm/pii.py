@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saaslens.llm.neardup import near_duplicates
-from saaslens.llm.textops import stored
+from saaslens.llm.textops import rows_with, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -87,10 +87,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for kind, found in spans.items()
                 for a, b in found
             }
-            rows.append((key, stamp, *(len(spans[k]) for k in KINDS[:4]), spelled(spans), sorted(held), text if held else None))
-        kinds = [*[pa.int64()] * 6, pa.string(), pa.list_(pa.int64()), pa.string()]
-        names = ["doc_id", "stamp", "n_email", "n_ip", "n_card", "n_phone", "base", "held", "text"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 9, kinds)], names=names)
+            rows.append((key, stamp, *(len(spans[k]) for k in KINDS[:4]), spelled(spans), sorted(held)))
+        kinds = [*[pa.int64()] * 6, pa.string(), pa.list_(pa.int64())]
+        names = ["doc_id", "stamp", "n_email", "n_ip", "n_card", "n_phone", "base", "held"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, kinds)], names=names)
 
 
 def _words() -> Column:
@@ -105,6 +105,11 @@ def least_share(part: Column, whole: Column, confidence: float) -> Column:
     return (p + z * z / 2 / whole - z * F.sqrt(p * (1 - p) / whole + z * z / 4 / whole**2)) / (1 + z * z / whole)
 
 
+def _texts_of(texts: DataFrame, stamps: DataFrame) -> DataFrame:
+    """``(stamp, text)``: the texts with these stamps, each once, and perhaps a few others."""
+    return stored(rows_with(texts.select("stamp", "text"), "stamp", stamps).dropDuplicates(["stamp"]))
+
+
 def _families(texts: DataFrame) -> DataFrame:
     """``(stamp, family)`` for distinct texts; near copies share a family."""
     return stored(near_duplicates(texts, id_column="stamp").select("stamp", F.col("component_id").alias("family")))
@@ -117,15 +122,18 @@ def revealing_words(texts: DataFrame, scanned: DataFrame, share: float, bits: fl
     once the other texts count too, so words that fail already, as ordinary
     ones do, are not looked up in the whole corpus.
     """
-    holding = stored(scanned.where(F.size("held") > 0).select("stamp", "held", "text").dropDuplicates(["stamp"]))
+    held = scanned.where(F.size("held") > 0).select("stamp", F.explode("held").alias("value")).distinct()
+    holding = _texts_of(texts, held)
     families = _families(holding)
-    values = holding.select("stamp", F.explode("held").alias("value")).join(families, "stamp")
+    values = stored(held.join(families, "stamp"))
     holders = values.groupBy("value").agg(F.countDistinct("family").alias("holders"))
     # A value in too few families can't be revealed by any word.
     holders = stored(holders.where(least_share(F.col("holders"), F.col("holders"), confidence) >= share))
     values = values.join(holders, "value")
     words = holding.select("stamp", F.explode(_words()).alias("word"))
     seen = words.join(families, "stamp").groupBy("word").agg(F.countDistinct("family").alias("seen"))
+    # Words in far more families than any value, as ordinary ones are, need no comparison with values.
+    seen = seen.where(least_share(F.least(F.lit(holders.agg(F.max("holders")).first()[0] or 0), "seen"), F.col("seen"), confidence) >= share)
     most = F.least("holders", "seen")
     near = (
         words.join(values.select("stamp").distinct(), "stamp", "left_semi").join(seen, "word").join(values, "stamp")
@@ -142,7 +150,7 @@ def revealing_words(texts: DataFrame, scanned: DataFrame, share: float, bits: fl
         texts.select("doc_id", "stamp", F.explode(_words()).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
     )
     places = hits.select("stamp", "word").distinct()
-    places = stored(places.join(_families(texts.join(places.select("stamp").distinct(), "stamp", "left_semi").dropDuplicates(["stamp"])), "stamp"))
+    places = stored(places.join(_families(_texts_of(texts, places)), "stamp"))
     together = (
         places.join(pairs, "word").join(values.select("stamp", "value"), ["stamp", "value"], "left_semi")
         .groupBy("value", "word", "holders").agg(F.countDistinct("family").alias("together"))
@@ -178,7 +186,7 @@ def _scanned(documents: DataFrame, share: float, bits: float, confidence: float)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("stamp"), F.coalesce("text", F.lit("")).alias("text"))
     schema = (
         "doc_id long, stamp long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-        "held array<long>, text string"
+        "held array<long>"
     )
     scanned = stored(texts.mapInArrow(_scan, schema))
     # Stored, so that its true size decides how it is joined to the texts.
@@ -203,7 +211,7 @@ def find_personal_data(documents: DataFrame, share: float = 0.5, bits: float = 5
         .dropDuplicates(["doc_id", "stamp"])
     )
     both = F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("terms", F.lit("")))
-    return scanned.drop("held", "text").join(terms, ["doc_id", "stamp"], "left").withColumn("spans", both).drop("terms")
+    return scanned.drop("held").join(terms, ["doc_id", "stamp"], "left").withColumn("spans", both).drop("terms")
 
 
 def mask(text: str, words: set[str] = frozenset()) -> str:

@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saaslens.sources.store import shared_root
 
 CHUNK_BYTES = 4_000_000
+#: Bits of the map by which tasks recognise hashes (8 MB).
+MARK_BITS = 26
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -30,6 +33,34 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marks(hashes: DataFrame, column: str) -> bytes:
+    """A map of fixed size in which the leading bits of all 64-bit hashes in ``column`` are marked."""
+    bit = F.shiftrightunsigned(column, 64 - MARK_BITS) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = bytearray(2**MARK_BITS // 8)
+    for part, bits in parts.toLocalIterator():
+        out[(part - 1) * 4096 : part * 4096] = bits
+    return bytes(out)
+
+
+def is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that :func:`marks` has seen; never false for one that is."""
+    at = hashes >> np.uint64(64 - MARK_BITS)
+    return (bitmap[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def rows_with(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose hash in ``column`` occurs in ``wanted``, and few others, without shuffling ``df``."""
+    bitmap = df.sparkSession.sparkContext.broadcast(marks(wanted, column))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(bitmap.value, np.uint8)
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(known, batch.column(column).to_numpy().view(np.uint64))))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every input bit influences every output bit."""
     x = x ^ (x >> np.uint64(30))

@@ -51,7 +51,7 @@ def test_phrases_equal_plain_counting(spark, least, longest, covered):
 
 
 def test_shared_fingerprints_and_a_full_bitmap_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "_is_marked", lambda bitmap, hashes: hashes == hashes)
+    monkeypatch.setattr(phrases, "is_marked", lambda bitmap, hashes: hashes == hashes)
     rows = texts(9)
     assert {tuple(r) for r in phrases.mine_phrases(spark.createDataFrame(rows, SCHEMA), 20).collect()} == plain(rows, 20, 5, 100)
 
