@@ -6,6 +6,8 @@ timestamp, so truncation goes through dates and ``make_timestamp_ntz``.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,16 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def report_date(as_of: str | None = None) -> str:
+    """``as_of``, by default today."""
+    return as_of or date.today().isoformat()
+
+
+def last_observed_day(observed_through: str | None = None) -> str:
+    """``observed_through``, by default yesterday, the last whole day."""
+    return observed_through or (date.today() - timedelta(days=1)).isoformat()
+
+
 def month_start(col) -> Column:
     """First day of the calendar month of a date or timestamp_ntz."""
     return F.trunc(F.to_date(_c(col)), "month")

@@ -2,20 +2,18 @@
 
 Each job takes ``(spark, data_dir)``, reads only the tables it needs from
 ``<data_dir>/<table>.parquet`` with their declared schemas, and returns the
-lazy result DataFrame.  Date parameters default to the reporting date of a
-dataset whose activity ends on 2026-06-30.
+lazy result DataFrame.  Reports refer to today, or to the last whole day,
+unless a date is given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saaslens.functions.dates import last_observed_day, report_date
 from saaslens.operators import acquisition, engagement, health, retention, revenue, support
 from saaslens.sources.tables import read_table
 
-REPORT_AS_OF = "2026-07-01"
-OBSERVED_THROUGH = "2026-06-30"
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, name, f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -145,8 +143,8 @@ def activation_gap_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.activation_gap_users(_users(spark, data_dir), _events(spark, data_dir))
 
 
-def usage_retention(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
-    return engagement.usage_retention(_users(spark, data_dir), _events(spark, data_dir), observed_through)
+def usage_retention(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    return engagement.usage_retention(_users(spark, data_dir), _events(spark, data_dir), last_observed_day(observed_through))
 
 
 # Retention -------------------------------------------------------------------
@@ -171,8 +169,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(_users(spark, data_dir), _subs(spark, data_dir))
 
 
-def cohort_retention_observed(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
-    return retention.cohort_retention(_users(spark, data_dir), _subs(spark, data_dir), observed_through=observed_through)
+def cohort_retention_observed(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    return retention.cohort_retention(_users(spark, data_dir), _subs(spark, data_dir), observed_through=last_observed_day(observed_through))
 
 
 def churn_by_support_contact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,14 +191,14 @@ def engagement_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.engagement_tiers(_users(spark, data_dir), _events(spark, data_dir), _subs(spark, data_dir))
 
 
-def churn_features(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def churn_features(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     return retention.churn_features(
         _users(spark, data_dir),
         _events(spark, data_dir),
         _tickets(spark, data_dir),
         _subs(spark, data_dir),
         _plans(spark, data_dir),
-        as_of,
+        report_date(as_of),
     )
 
 
@@ -216,8 +214,8 @@ def subscription_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.subscription_history_check(_subs(spark, data_dir), _plans(spark, data_dir))
 
 
-def subscriber_survival(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
-    return retention.subscriber_survival(_subs(spark, data_dir), _plans(spark, data_dir), observed_through)
+def subscriber_survival(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    return retention.subscriber_survival(_subs(spark, data_dir), _plans(spark, data_dir), last_observed_day(observed_through))
 
 
 # Revenue ---------------------------------------------------------------------
@@ -278,12 +276,12 @@ def billing_cycle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.billing_cycle_mix(_subs(spark, data_dir), _plans(spark, data_dir))
 
 
-def growth_levers(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return revenue.growth_levers(_users(spark, data_dir), _subs(spark, data_dir), as_of)
+def growth_levers(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return revenue.growth_levers(_users(spark, data_dir), _subs(spark, data_dir), report_date(as_of))
 
 
-def cohort_ltv(spark: SparkSession, data_dir: str, observed_through: str = OBSERVED_THROUGH) -> DataFrame:
-    return revenue.cohort_ltv(_users(spark, data_dir), _subs(spark, data_dir), observed_through)
+def cohort_ltv(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    return revenue.cohort_ltv(_users(spark, data_dir), _subs(spark, data_dir), last_observed_day(observed_through))
 
 
 def plan_upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,12 +312,12 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 # Health ----------------------------------------------------------------------
 
-def customer_health_scorecard(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def customer_health_scorecard(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     return health.customer_health_scorecard(
         _users(spark, data_dir),
         _events(spark, data_dir),
         _tickets(spark, data_dir),
         _subs(spark, data_dir),
         _plans(spark, data_dir),
-        as_of,
+        report_date(as_of),
     )

@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)`` like the analysis jobs.  Jobs that
 store tables write into a folder of the job and its input in the shared
-checkpoint directory, so a rerun resumes, replaces or merges. They return the
+checkpoint directory, so a rerun resumes, replaces or merges, also after
+files were added. They return the
 stored result read back: what a downstream reader would see.
 """
 
@@ -13,17 +14,22 @@ from datetime import date, timedelta
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from saaslens.functions.dates import last_observed_day, report_date
 from saaslens.operators import acquisition, models
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality, spellings
-from saaslens.sources.store import TableStore, job_folder, new_version
+from saaslens.sources.store import TableStore, continued_folder, fixed_folder, job_folder, new_version
 from saaslens.sources.tables import read_tables
 from saaslens.streaming.ingest import EventIngest
 
 
+#: Event files that the streaming jobs take in at once.
+FILES_PER_BATCH = 1_000
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.load_raw_tables(spark, data_dir, job_folder(spark, "load_raw_tables", data_dir))
+    return load.load_raw_tables(spark, data_dir, fixed_folder(spark, "load_raw_tables", data_dir))
 
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +43,12 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return maintain.dedupe_events(spark, table(spark, data_dir, "product_events"), job_folder(spark, "dedupe_events", data_dir))
+    return maintain.dedupe_events(spark, table(spark, data_dir, "product_events"), continued_folder(spark, "dedupe_events", f"{data_dir.rstrip('/')}/product_events.parquet"))
 
 
 def merge_subscription_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.merge_subscription_updates(
-        spark, table(spark, data_dir, "subscriptions"), job_folder(spark, "merge_subscription_updates", data_dir)
+        spark, table(spark, data_dir, "subscriptions"), continued_folder(spark, "merge_subscription_updates", f"{data_dir.rstrip('/')}/subscriptions.parquet")
     )
 
 
@@ -65,15 +71,16 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table(spark, data_dir, "users"),
         table(spark, data_dir, "subscriptions"),
-        job_folder(spark, "export_dashboard_extracts", data_dir),
+        fixed_folder(spark, "export_dashboard_extracts", data_dir),
     )
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
-    """The stored events and counts, after taking in what has arrived since the last run."""
-    root = job_folder(spark, "event_ingest", data_dir)
+    """The stored events and counts, after taking in the files that have arrived since the last run."""
+    source = f"{data_dir.rstrip('/')}/product_events.parquet"
+    root = continued_folder(spark, "event_ingest", source)
     ingest = EventIngest(spark, f"{root}/tables")
-    ingest.run(f"{data_dir.rstrip('/')}/product_events.parquet", f"{root}/checkpoint")
+    ingest.run(source, f"{root}/checkpoint", files_per_batch=FILES_PER_BATCH)
     return ingest
 
 
@@ -89,9 +96,11 @@ def streaming_active_users_daily(spark: SparkSession, data_dir: str) -> DataFram
     return _ingest(spark, data_dir).daily_active_users()
 
 
-def run_analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every step that isn't stored yet for this input, in this session or an earlier one."""
-    return suite.run_analysis_suite(spark, data_dir, job_folder(spark, "run_analysis_suite", data_dir))
+def run_analysis_suite(spark: SparkSession, data_dir: str, as_of: str | None = None, observed_through: str | None = None) -> DataFrame:
+    """Run every step that isn't stored yet for this input and these dates, in this session or an earlier one."""
+    as_of, observed_through = report_date(as_of), last_observed_day(observed_through)
+    root = f"{job_folder(spark, 'run_analysis_suite', data_dir)}/{as_of}_{observed_through}"
+    return suite.run_analysis_suite(spark, data_dir, root, as_of=as_of, observed_through=observed_through)
 
 
 # Models ----------------------------------------------------------------------
@@ -108,13 +117,14 @@ def _model_store(spark: SparkSession, data_dir: str, as_of: str) -> TableStore:
     return TableStore(spark, f"{job_folder(spark, 'churn_model', data_dir)}/{as_of}")
 
 
-def churn_model_train(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
+def churn_model_train(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Train on features before ``as_of`` - 90 days, labelled by cancellations
     in the following 90 days; store the model; return held-out metrics.
 
     The metrics are stored last, under the model's version, so a version with
     metrics has a whole model.
     """
+    as_of = report_date(as_of)
     cutoff = (date.fromisoformat(as_of) - timedelta(days=TRAIN_HORIZON_DAYS)).isoformat()
     labels = models.churn_labels(table(spark, data_dir, "subscriptions"), cutoff, TRAIN_HORIZON_DAYS)
     model, metrics = models.train_churn_model(models.labelled_examples(_features(spark, data_dir, cutoff), labels))
@@ -124,11 +134,12 @@ def churn_model_train(spark: SparkSession, data_dir: str, as_of: str = suite.REP
     return metrics
 
 
-def churn_model_score(spark: SparkSession, data_dir: str, as_of: str = suite.REPORT_AS_OF) -> DataFrame:
+def churn_model_score(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Score every subscriber active on ``as_of`` with the newest stored model.
 
     A model is trained first if this input has none yet.
     """
+    as_of = report_date(as_of)
     store = _model_store(spark, data_dir, as_of)
     if not store.exists("metrics"):
         churn_model_train(spark, data_dir, as_of)

@@ -12,18 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saaslens.functions.dates import last_observed_day, report_date
 from saaslens.operators import acquisition, engagement, health, retention, revenue, support
 from saaslens.sources import load, quality
 from saaslens.sources.schemas import SCHEMAS
 from saaslens.sources.store import TableStore
 from saaslens.sources.tables import TABLE_NAMES, Tables
 
-REPORT_AS_OF = "2026-07-01"
-OBSERVED_THROUGH = "2026-06-30"
 
-
-def analyses(as_of: str = REPORT_AS_OF, observed_through: str = OBSERVED_THROUGH) -> dict[str, Callable[[Tables], DataFrame]]:
-    """Every analysis of the suite over loaded tables, by result name."""
+def analyses(as_of: str | None = None, observed_through: str | None = None) -> dict[str, Callable[[Tables], DataFrame]]:
+    """Every analysis of the suite over loaded tables, by result name; dates default to today and yesterday."""
+    as_of, observed_through = report_date(as_of), last_observed_day(observed_through)
     return {
         "signups_by_month": lambda t: acquisition.signups_by_month(t.users),
         "signups_by_channel": lambda t: acquisition.signups_by_channel(t.users),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saaslens.operators.retention import cohort_retention
 from saaslens.operators.revenue import mrr_trend, mrr_waterfall
-from saaslens.sources.store import TableStore
+from saaslens.sources.store import TableStore, input_files, publish_file
 
 # Values are written exactly as stored: Spark's CSV writer trims spaces and
 # cuts timestamps to milliseconds unless told otherwise.
@@ -24,13 +24,17 @@ CSV_OPTIONS = {
 
 
 def export_report(spark: SparkSession, df: DataFrame, root: str, name: str) -> int:
-    """Write ``df`` as a new CSV version of extract ``name``; return data lines.
+    """Write ``df`` to ``<root>/<name>/<name>.csv``; return data lines.
 
-    Extracts are small report tables, so each is written as one file.
+    Extracts are small report tables, so each is one file. It is written aside
+    and takes the place of the earlier extract once complete, so readers of the
+    folder always see one whole extract.
     """
-    store = TableStore(spark, root)
-    path = store.write(df.coalesce(1), name, fmt="csv", **CSV_OPTIONS)
-    return spark.read.options(header="true").csv(path).count()
+    staged = TableStore(spark, f"{root.rstrip('/')}/_staged").write(df.coalesce(1), name, fmt="csv", **CSV_OPTIONS)
+    lines = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(staged).count()
+    (part,) = [r.path for r in input_files(spark, staged).select("path").collect()]
+    publish_file(spark, part, f"{root.rstrip('/')}/{name}/{name}.csv")
+    return lines
 
 
 def export_dashboard_extracts(spark: SparkSession, users: DataFrame, subscriptions: DataFrame, root: str) -> DataFrame:

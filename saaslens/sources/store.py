@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -35,33 +36,60 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _job_root(spark: SparkSession, job: str, *key) -> str:
+    """A folder for ``job`` in the location that ``spark.checkpoint.dir`` names, which all sessions share."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
+    name = hashlib.sha256(" ".join(map(str, key)).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/saaslens/{job}/{name}"
+
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of every file below ``path``, listed by Spark's own file index."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", "modificationTime")
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder of ``job`` for the input as it is now in ``data_dir``.
 
-    It lies in the folder that ``spark.checkpoint.dir`` names, which all
-    sessions share, so that a later session finds what an earlier one stored.
-    A changed, added or removed input file gives another folder.
+    A later session finds what an earlier one stored. A changed, added or
+    removed input file gives another folder.
     """
-    fs, top = _fs(spark, data_dir)
-    files, found = fs.listFiles(top, True), []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
-    key = hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_root(spark)
-    return f"{root.rstrip('/')}/saaslens/{job}/{key}"
+    stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return _job_root(spark, job, *input_files(spark, data_dir).agg(F.count("*"), F.sum(stamp)).first())
+
+
+def fixed_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` for ``data_dir``, whatever files that holds."""
+    return _job_root(spark, job, data_dir.rstrip("/"))
+
+
+def continued_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` has got to with the files of ``source``.
+
+    As long as files are only added, the folder stays the same, so the job
+    goes on from there. Once a file that it knows has changed or is gone,
+    the job starts afresh in a new folder.
+    """
+    root = _job_root(spark, job, source.rstrip("/"))
+    runs, now = TableStore(spark, root), input_files(spark, source)
+    last = runs.current_version("runs")
+    known = TableStore(spark, f"{root}/{last}").read("files") if last else None
+    if known is None or not known.exceptAll(now).isEmpty():
+        last = new_version()
+        known = None
+        runs.write(spark.range(0), "runs", version=last)
+    if known is None or not now.exceptAll(known).isEmpty():
+        TableStore(spark, f"{root}/{last}").write(now, "files")
+    return f"{root}/{last}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` stored once and read back, for iterative work that rescans it.
+    """``df`` written once as Parquet under :func:`shared_root` and read back, for work that rescans it.
 
-    With a checkpoint directory this is a reliable ``checkpoint()``; without
-    one the rows are written as Parquet under :func:`shared_root` and read
-    back.  Either way a lost executor never forces the plan to be recomputed.
+    A lost executor never forces the plan to be recomputed.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint()
     path = f"{shared_root(spark)}/saaslens/lineage/{new_version()}"
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -89,6 +117,19 @@ def _committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     return sorted(str(s.getPath().getParent().getName()) for s in found)
 
 
+def publish_file(spark: SparkSession, staged: str, target: str) -> None:
+    """Move the file ``staged`` to ``target``, taking the place of the file that is there, in one step."""
+    jvm = spark.sparkContext._jvm
+    source, path = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(target)
+    fs, _ = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(source), fs.makeQualified(path), options)
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 

@@ -160,8 +160,7 @@ def test_export_extracts_read_back(spark, scratch):
 
     expected = cohort_retention(t.users, t.subscriptions)
     assert report["cohort_retention"] == expected.count()
-    store = TableStore(spark, scratch)
-    back = store.read("cohort_retention", schema=expected.schema, fmt="csv", header=True)
+    back = spark.read.schema(expected.schema).csv(f"{scratch}/cohort_retention", header=True)
     assert _same(back, expected)
     rows = back.collect()
     assert [(r.cohort_month, r.month_number) for r in rows] == sorted((r.cohort_month, r.month_number) for r in rows)
@@ -199,3 +198,42 @@ def test_job_folder_follows_the_input(spark, scratch):
     assert job_folder(spark, "job", source) == first != job_folder(spark, "other", source)
     spark.range(3).write.parquet(f"{source}/b.parquet")
     assert job_folder(spark, "job", source) != first
+
+
+def test_a_new_extract_takes_the_place_of_the_old_one(spark, scratch):
+    assert export.export_report(spark, spark.range(5), scratch, "numbers") == 5
+    assert export.export_report(spark, spark.range(2), scratch, "numbers") == 2
+    assert [r.id for r in spark.read.csv(f"{scratch}/numbers", header=True).collect()] == ["0", "1"]
+    assert export.export_report(spark, spark.range(0), scratch, "numbers") == 0
+    with open(f"{scratch}/numbers/numbers.csv") as file:
+        assert file.read() == "id\n"
+
+
+def test_event_files_hold_ranges_of_users_within_a_month(spark, scratch):
+    """One account has a tenth of all events, and the number of files follows the number of rows."""
+    events = read_table(spark, "product_events", f"{data_root()}/sf0.01/product_events.parquet").repartition(40)
+    rows, file_rows = events.count(), 10_000
+    spark_files = lambda n: load.clustered_by_user(events, rows, n).write.partitionBy("event_month").parquet(f"{scratch}/{n}")
+    spark_files(file_rows)
+    stored = spark.read.parquet(f"{scratch}/{file_rows}")
+    files = stored.groupBy("event_month", F.input_file_name().alias("file")).agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"), F.count("*").alias("n"))
+    files = files.orderBy("event_month", "low", "high").collect()
+    months = len({f.event_month for f in files})
+    assert len(files) <= months + -(-rows // file_rows) and max(f.n for f in files) < 2 * file_rows
+    for a, b in zip(files, files[1:]):
+        assert a.event_month != b.event_month or (a.high or 0) <= (b.low or a.high or 0)
+    assert sum(f.n for f in files) == rows
+
+
+def test_stored_work_goes_on_when_files_are_added(spark, scratch):
+    from saaslens.sources.store import continued_folder
+
+    source = os.path.join(scratch, "in")
+    spark.range(3).write.parquet(f"{source}/a")
+    first = continued_folder(spark, "job", source)
+    assert continued_folder(spark, "job", source) == first
+    spark.range(3).write.parquet(f"{source}/b")
+    assert continued_folder(spark, "job", source) == first == continued_folder(spark, "job", source)
+    spark.range(4).write.mode("overwrite").parquet(f"{source}/a")
+    second = continued_folder(spark, "job", source)
+    assert second != first and continued_folder(spark, "job", source) == second
