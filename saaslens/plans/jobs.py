@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.functions.dates import last_observed_day, report_date
-from saaslens.operators import acquisition, engagement, health, retention, revenue, support
+from saaslens.operators import acquisition, differences, engagement, health, plan_usage, retention, revenue, support, triage
 from saaslens.sources.tables import read_table
 
 
@@ -288,6 +288,12 @@ def plan_upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.plan_upgrade_paths(_users(spark, data_dir), _subs(spark, data_dir))
 
 
+def usage_by_plan_held(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    return plan_usage.usage_by_plan_held(
+        _subs(spark, data_dir), _plans(spark, data_dir), _events(spark, data_dir), last_observed_day(observed_through)
+    )
+
+
 # Support ---------------------------------------------------------------------
 
 def resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +316,16 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     return support.approx_resolution_percentiles(_tickets(spark, data_dir))
 
 
+def overtaken_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triage.overtaken_tickets(_tickets(spark, data_dir))
+
+
+def segment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return differences.segment_differences(
+        _users(spark, data_dir), _subs(spark, data_dir), _events(spark, data_dir), _tickets(spark, data_dir)
+    )
+
+
 # Health ----------------------------------------------------------------------
 
 def customer_health_scorecard(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.functions.dates import last_observed_day, report_date
-from saaslens.operators import acquisition, models
+from saaslens.operators import acquisition, active_ranges, models
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality, spellings
@@ -66,6 +66,14 @@ def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("account_map")
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each date's active users, and read from them the last 7, 28 and 90 days of every date."""
+    store = TableStore(spark, job_folder(spark, "active_users", data_dir))
+    if not store.exists("daily"):
+        store.write(active_ranges.daily_sketches(table(spark, data_dir, "product_events")), "daily")
+    return active_ranges.rolling_active_users(store.read("daily"))
+
+
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_dashboard_extracts(
         spark,
