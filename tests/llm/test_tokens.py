@@ -1,6 +1,7 @@
 """Pieces and records: exact round trips, and equality with the tokenizers' own results."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -42,6 +43,36 @@ def test_dropout_varies_pieces_and_keeps_the_text(spark):
     assert pieces.encode_documents(documents.limit(0)).collect() == []
 
 
+def test_every_place_is_cut_anew_and_as_one_by_one():
+    """A frequent word in made-up texts; one by one means word for word from a heap, without arrays of words."""
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
+        table = pieces.load_pieces(file.read())
+    texts = [f"understanding {i} " * 5 + "日本語😀 internationalisation" for i in range(100)] + ["", "x" * 400]
+    salts = np.arange(len(texts), dtype=np.uint64)
+    ids, offsets = pieces.encode(table, pa.array(texts), salts, 0.1)
+    assert pieces.decode(table, ids, offsets).to_pylist() == texts
+    cuts = set()
+    for i, text in enumerate(texts):
+        alone = []
+        for place, word in enumerate(f" {text}".replace(" ", "\n ").split("\n")[1:]):
+            symbols, _ = pieces._symbols(table, pa.array([word]))
+            salt = pieces.mix(np.array([np.uint64(i)]) + np.uint64(place) * pieces._ROUNDS[2])[0]
+            got = pieces.merge_word(table, symbols, salt, 0.1)
+            cuts |= {tuple(got)} if word == " understanding" else set()
+            alone += got
+        assert ids[offsets[i] : offsets[i + 1]].tolist() == alone
+    assert len(cuts) > 24
+
+
+def test_a_very_long_word_takes_little_time():
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
+        table = pieces.load_pieces(file.read())
+    text = "国際化と地域化internationalisation" * 8000
+    start = time.perf_counter()
+    ids, offsets = pieces.encode(table, pa.array([text]), np.zeros(1, np.uint64), 0.1)
+    assert time.perf_counter() - start < 30 and pieces.decode(table, ids, offsets).to_pylist() == [text]
+
+
 def test_records_hold_the_library_ids_in_order(spark, scratch):
     rows = [(3 * i + 1, t, "clash", 0) for i, t in enumerate(ODD * 3)] + [(None, "left out", "", 0)]
     documents = spark.createDataFrame(rows, SCHEMA).repartition(5)
