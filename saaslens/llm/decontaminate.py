@@ -10,16 +10,19 @@ around each hit.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saaslens.llm.textops import stored
+
 #: Characters of benchmark text that one pass over the documents searches for.
 BLOCK_CHARS = 8_000_000
+#: Shorter items have no room for edits that ordinary language wouldn't fill.
+SHORT = 25
 
 
 def plain(text: str) -> str:
@@ -56,11 +59,15 @@ def closest(item: str, window: str) -> tuple[int, int]:
     return best
 
 
-@lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[int, str], ...], error_rate: float):
+def edits_allowed(item: str, error_rate: float) -> int:
+    return int(error_rate * len(item)) if len(item) >= SHORT else 0
+
+
+def build_automaton(items: Sequence[tuple[int, str]], error_rate: float) -> ahocorasick.Automaton:
+    """Finds the pieces of all items; each piece knows the items it belongs to and its place there."""
     found = defaultdict(list)
     for i, (_, item) in enumerate(items):
-        for offset, piece in pieces(item, int(error_rate * len(item))):
+        for offset, piece in pieces(item, edits_allowed(item, error_rate)):
             found[piece].append((i, offset, len(piece)))
     automaton = ahocorasick.Automaton()
     for piece, uses in found.items():
@@ -69,16 +76,20 @@ def _automaton(items: tuple[tuple[int, str], ...], error_rate: float):
     return automaton
 
 
-def leaks(text: str, items: tuple[tuple[int, str], ...], error_rate: float) -> Iterator[tuple[int, int]]:
+def leaks(text: str, items: Sequence[tuple[int, str]], automaton: ahocorasick.Automaton, error_rate: float) -> Iterator[tuple[int, int]]:
     """``(item id, edit distance)`` of each item that ``text`` contains."""
     text = plain(text)
     starts = defaultdict(set)
-    for end, uses in _automaton(items, error_rate).iter(text):
+    for end, uses in automaton.iter(text):
         for i, offset, size in uses:
             starts[i].add(end + 1 - size - offset)
     for i, at in starts.items():
         key, item = items[i]
-        budget = int(error_rate * len(item))
+        budget = edits_allowed(item, error_rate)
+        if len(item) < SHORT:
+            if any(not text[max(0, a - 1) : a].isalnum() and not text[a + len(item) : a + len(item) + 1].isalnum() for a in at):
+                yield key, 0
+            continue
         best, checked = budget + 1, None
         for start in sorted(at):
             if checked is None or start > checked:
@@ -91,14 +102,15 @@ def leaks(text: str, items: tuple[tuple[int, str], ...], error_rate: float) -> I
             yield key, best
 
 
-def _search(items: tuple[tuple[int, str], ...], error_rate: float):
+def _search(items: Sequence[tuple[int, str]], error_rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = build_automaton(items, error_rate)
         for batch in batches:
             rows = [
                 (key, *hit)
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1))
                 if text.is_valid
-                for hit in leaks(text.as_py(), items, error_rate)
+                for hit in leaks(text.as_py(), items, automaton, error_rate)
             ]
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "edits"])
@@ -106,14 +118,14 @@ def _search(items: tuple[tuple[int, str], ...], error_rate: float):
     return run
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.04, min_chars: int = 25) -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.04) -> DataFrame:
     """``(doc_id, item_id, edits)`` for each benchmark item that a document contains.
 
-    Case and white space don't count. Items shorter than ``min_chars``
-    characters can't tell a leak from ordinary language and are left out, as
-    are null items and null or empty documents. Repeated items with one id
+    Case and white space don't count. Items shorter than :data:`SHORT`
+    characters have to appear unchanged and as whole words. Null and empty items
+    and documents are left out. Repeated items with one id
     count once. A benchmark too large for one automaton is searched in
-    blocks, so the memory of a task stays bounded. Without items, or without
+    blocks, each with its own pass over the documents, so the memory of tasks and driver stays bounded. Without items, or without
     documents, the result is empty.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -124,7 +136,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
     found = documents.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = tuple(sorted((r.item_id, t) for r in rows if len(t := plain(r.text)) >= min_chars))
+        part = sorted((r.item_id, t) for r in rows if (t := plain(r.text)))
         if part:
-            found = found.union(texts.mapInArrow(_search(part, error_rate), schema))
+            hits = texts.mapInArrow(_search(part, error_rate), schema)
+            found = found.union(stored(hits) if blocks > 1 else hits)
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))

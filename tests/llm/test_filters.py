@@ -40,6 +40,8 @@ def test_edited_items_are_found_and_others_left(spark):
             rows.append((100 * i + edits, text))
             if distance(item, decontaminate.plain(text)) <= int(0.04 * len(item)):
                 want.add((100 * i + edits, key))
+    rows += [(94, "some kata so ve"), (95, "ta  SO.")]
+    want |= {(92, 8), (95, 8)}  # a short item counts only unchanged and as whole words
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = decontaminate.find_leaks(documents, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) >= 12

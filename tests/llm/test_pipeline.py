@@ -8,7 +8,12 @@ from saaslens.llm.pii import base_spans
 
 
 def test_stages_keep_their_promises(spark, data_dir):
-    docs = first = spark.read.parquet(f"{data_dir}/documents.parquet")
+    first = spark.read.parquet(f"{data_dir}/documents.parquet")
+    # A public sentence in a language that the documents don't have.
+    foreign = "Bütün insanlar özgür, onur ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler "
+    foreign += "ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler."
+    strange = first.limit(3).withColumn("text", F.lit(foreign)).withColumn("doc_id", -F.col("doc_id") - 1).withColumn("lang", F.lit(None).cast("string"))
+    docs = first.unionByName(strange)
     counts = []
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir).cache()
