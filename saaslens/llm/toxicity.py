@@ -3,8 +3,8 @@
 Digits and signs for letters, separators inside words, repeated letters and
 spaced-out words are treated as noise that a channel added. For each word
 that may be disguised, a lattice holds what every character can stand for,
-and the Viterbi algorithm finds the likeliest word under letter-pair
-statistics of the whole corpus. The restored words are then scored by how much
+and in a spaced-out run also whether each gap ends a word. The Viterbi
+algorithm finds the likeliest words under letter statistics of the whole corpus. The restored words are then scored by how much
 more often toxic documents use them.
 """
 
@@ -42,21 +42,73 @@ _EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c no
 _DISGUISED = re.compile(r"(.)\1\1|[^\W\d_].*[^a-zA-Z\u0080-￿]|[^a-zA-Z\u0080-￿].*[^\W\d_]", re.S)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text"):
-        code = _CODE[text_bytes(batch.column("text"))[0]]
-        counts = np.bincount(code[:-1] * SYMBOLS + code[1:], minlength=SYMBOLS**2)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SYMBOLS**2)), pa.array(counts)], names=["pair", "n"])
+@dataclass
+class Letters:
+    """Costs ``-log p`` of the next letter: ``pairs[b, c]`` after one letter, ``triples[a, b, c]`` after two."""
+
+    pairs: np.ndarray
+    triples: np.ndarray
 
 
-def letter_costs(documents: DataFrame) -> np.ndarray:
-    """``-log p(next | letter)`` from the letter pairs of all texts."""
-    rows = documents.select("text").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
-    counts = np.full(SYMBOLS**2, 0.5)
-    for pair, n in rows:
-        counts[pair] += n
-    counts = counts.reshape(SYMBOLS, SYMBOLS)
-    return -np.log(counts / counts.sum(axis=1, keepdims=True))
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "text"):
+        code = np.append(_CODE[text_bytes(batch.column("text"))[0]], 0)
+        code = code[np.append(True, (code[1:] > 0) | (code[:-1] > 0))]  # any gap is one edge
+        counts = np.bincount((code[:-2] * SYMBOLS + code[1:-1]) * SYMBOLS + code[2:], minlength=SYMBOLS**3)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["triple", "n"])
+
+
+def letter_costs(documents: DataFrame) -> Letters:
+    """How letters follow each other in all texts."""
+    rows = documents.select("text").mapInArrow(_count_triples, "triple long, n long").groupBy("triple").agg(F.sum("n")).collect()
+    counts = np.zeros(SYMBOLS**3)
+    for triple, n in rows:
+        counts[triple] += n
+    triples = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    pairs = triples.sum(axis=0) + 0.5
+    pairs /= pairs.sum(axis=1, keepdims=True)
+    # A rare context leans on the shorter one.
+    triples = (triples + 3 * pairs) / (triples.sum(axis=2, keepdims=True) + 3)
+    return Letters(-np.log(pairs), -np.log(triples))
+
+
+def readings(char: str, before: str) -> list[tuple[int, float, str]]:
+    """What a character can stand for: (symbol, cost, letter), with symbol 0 for nothing."""
+    repeat = [(0, REPEAT, "")] if char == before else []
+    if char in LOOKALIKES:
+        drop = REPEAT if char == before else DROP_DIGIT if char.isdigit() else DROP_SIGN
+        return [(ord(c) - 96, READ, c) for c in LOOKALIKES[char]] + [(0, drop, "")]
+    if char.isalpha():
+        return [(ord(char) - 96 if "a" <= char <= "z" else 27, 0.0, char)] + repeat
+    return [(0, REPEAT, "")]
+
+
+def respace(spaced: str, letters: Letters) -> str:
+    """The likeliest words behind characters set apart by spaces: each gap may or may not end a word.
+
+    A lattice state is the last two letters, with the cheapest way there.
+    """
+    states = {(0, 0): (0.0, "")}
+    before = ""
+    for char in spaced:
+        new: dict[tuple[int, int], tuple[float, str]] = {}
+        for (a, b), (cost, text) in states.items():
+            if char == " ":
+                ways = [((a, b), cost, text)]
+                if b:
+                    ways.append(((0, 0), cost + letters.triples[a, b, 0], text + " "))
+            else:
+                ways = []
+                for symbol, price, letter in readings(char, before):
+                    step = (letters.triples[a, b, symbol] if b else letters.pairs[0, symbol]) if symbol else 0.0
+                    ways.append(((b, symbol) if symbol else (a, b), cost + price + step, text + letter))
+            for state, total, so_far in ways:
+                if state not in new or (total, so_far) < new[state]:
+                    new[state] = total, so_far
+        states = new
+        before = before if char == " " else char
+    return min((cost + (letters.triples[a, b, 0] if b else 0), text) for (a, b), (cost, text) in states.items())[1].strip()
 
 
 def restore(words: list[str], costs: np.ndarray) -> list[str]:
@@ -120,41 +172,61 @@ def _viterbi(words: list[str], costs: np.ndarray) -> list[str]:
     return ["".join(reversed(x)) for x in letters]
 
 
-def restored_words(column: pa.Array, costs: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct restored words of some texts, the word at each place, and the offsets of each text.
+def _spaced_out(sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each word goes on with the run of characters set apart that the word before it belongs to.
 
-    Three or more single characters in a row count as one spaced-out word.
+    Such a run has three or more words of one or two characters, at least half of them single.
     """
+    short = sizes <= 2
+    follows = np.append(False, short[1:] & short[:-1])
+    follows[bounds[bounds < len(sizes)]] = False
+    run = np.cumsum(~follows) - 1
+    many, single = np.bincount(run), np.bincount(run, sizes == 1)
+    return follows & ((many >= 3) & (2 * single >= many))[run]
+
+
+def restored_words(column: pa.Array, letters: Letters) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct restored words of some texts, the word at each place, and the offsets of each text."""
     raw, offsets = text_bytes(column)
     solid = (raw != 32) & ((raw < 9) | (raw > 13))
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(raw)]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     starts[heads] = solid[heads]
     at = np.flatnonzero(starts)
     bounds = np.searchsorted(at, offsets)
     if not len(at):
         return [], np.zeros(0, np.int64), bounds
-    places = np.append(np.cumsum(solid)[at] - 1, solid.sum())
-    letters = raw[solid]
-    # A run of single characters is one string already once the spaces are gone.
-    single = np.diff(places) == 1
-    single &= (_CODE[letters[places[:-1]]] > 0) | np.isin(letters[places[:-1]], [ord(c) for c in LOOKALIKES if ord(c) < 128])
-    follows = single[1:] & single[:-1]
-    follows[bounds[(bounds > 0) & (bounds < len(at))] - 1] = False
-    follows = np.append(False, follows)
-    run = np.cumsum(~follows) - 1
-    long = np.bincount(run)[run] >= 3
-    first = ~(follows & long)
-    words = pa.LargeStringArray.from_buffers(
-        int(first.sum()), pa.py_buffer(np.append(places[:-1][first], places[-1])), pa.py_buffer(letters)
-    ).dictionary_encode()
-    bounds = np.append(0, np.cumsum(first))[bounds]
+    characters = np.append(0, np.cumsum(solid & ((raw & 0xC0) != 0x80)))
+    sizes = np.diff(np.append(characters[at], characters[-1]))
+    follows = _spaced_out(sizes, bounds)
+    # Words of a run become one string that keeps a space for each gap.
+    gaps = at[follows] - 1
+    solid[gaps] = True
+    data = np.where(raw == 9, 32, raw)
+    data[gaps] = 32
+    places = np.append((np.cumsum(solid) - 1)[at[~follows]], solid.sum())
+    words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data[solid])).dictionary_encode()
+    bounds = np.append(0, np.cumsum(~follows))[bounds]
     names = [w.strip(_EDGES) for w in pc.utf8_lower(words.dictionary).to_pylist()]
-    disguised = [i for i, w in enumerate(names) if _DISGUISED.search(w)]
-    for i, word in zip(disguised, restore([names[i] for i in disguised], costs)):
+    disguised = [i for i, w in enumerate(names) if " " not in w and _DISGUISED.search(w)]
+    for i, word in zip(disguised, restore([names[i] for i in disguised], letters.pairs)):
         names[i] = word
-    return names, words.indices.to_numpy(), bounds
+    codes = words.indices.to_numpy().astype(np.int64)
+    spaced = [i for i, w in enumerate(names) if " " in w]
+    if not spaced:
+        return names, codes, bounds
+    # A run may hold several words.
+    parts = [[i] for i in range(len(names))]
+    for i in spaced:
+        found = respace(names[i], letters).split(" ")
+        parts[i] = list(range(len(names), len(names) + len(found)))
+        names += found
+    many = np.array([len(p) for p in parts])
+    first = np.array([p[0] for p in parts])
+    ends = np.append(0, np.cumsum(many[codes]))
+    inner = np.arange(ends[-1]) - np.repeat(ends[:-1], many[codes])
+    return names, np.repeat(first[codes], many[codes]) + inner, ends[bounds]
 
 
 def _hashes(names: list[str]) -> np.ndarray:
@@ -170,17 +242,17 @@ def _hashes(names: list[str]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    costs: np.ndarray
+    letters: Letters
     words: np.ndarray
     weights: np.ndarray
     slope: float
     base: float
 
 
-def _sample_words(costs: np.ndarray):
+def _sample_words(letters: Letters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            names, codes, bounds = restored_words(batch.column("text"), costs)
+            names, codes, bounds = restored_words(batch.column("text"), letters)
             hashed = _hashes(names).view(np.int64)
             sets = [np.unique(hashed[codes[a:b]]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))], names=["toxic", "words"])
@@ -194,12 +266,13 @@ def fit_toxicity_model(
     """Learn letter pairs from all ``documents`` and word weights from ``labelled(doc_id, text, toxic)``.
 
     About ``sample_docs`` labelled texts of at most ``sample_chars``
-    characters are used, picked by a hash of their id, and one of each group of near copies. A word counts if toxic
-    texts use it so much more that, among all words seen, chance would bring
-    about fewer than ``chance`` such words. Raises ``ValueError`` without both
-    toxic and other texts.
+    characters are used, picked by a hash of their id, and one of each group of
+    near copies. A word counts if toxic texts use it so much more that, among all
+    words seen, chance would bring about fewer than ``chance`` such words. Without
+    both toxic and other texts no word counts, and all texts score the share of
+    toxic ones.
     """
-    costs = letter_costs(documents)
+    letters = letter_costs(documents)
     rows = labelled.where(F.col("toxic").isNotNull() & (F.length("text") <= sample_chars))
     share = min(1.0, sample_docs / max(1, rows.count()))
     picked = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_000)) < share * 1_000_000)
@@ -207,10 +280,11 @@ def fit_toxicity_model(
     # A family of copies shares its label and all its words, which says nothing about the single word.
     families = near_duplicates(picked, words=3, percent=60).where("kept").select("doc_id")
     distinct = picked.join(families, "doc_id", "left_semi").select("text", "toxic")
-    sample = distinct.mapInArrow(_sample_words(costs), "toxic int, words array<long>").toArrow()
+    sample = distinct.mapInArrow(_sample_words(letters), "toxic int, words array<long>").toArrow()
     toxic = np.array(sample.column("toxic").to_pylist()) == 1
     if toxic.all() or not toxic.any():
-        raise ValueError("toxic and other texts are needed to learn from")
+        share = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
+        return ToxicityModel(letters, np.zeros(0, np.int64), np.zeros(0), 0.0, float(np.log(share / (1 - share))) if share else -50.0)
     sets = sample.column("words").to_pylist()
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     words, code = np.unique(np.concatenate([np.array(s, np.int64) for s in sets]), return_inverse=True)
@@ -230,7 +304,7 @@ def fit_toxicity_model(
         step = np.linalg.solve(matrix, [((toxic - p) * evidence).sum() - slope, (toxic - p).sum()])
         slope, base = slope + step[0], base + step[1]
     kept = weights > 0
-    return ToxicityModel(costs, words[kept], weights[kept], float(slope), float(base))
+    return ToxicityModel(letters, words[kept], weights[kept], float(slope), float(base))
 
 
 def _score(model: ToxicityModel):
@@ -238,7 +312,7 @@ def _score(model: ToxicityModel):
         known = np.append(model.words, np.iinfo(np.int64).max)
         weights = np.append(model.weights, 0.0)
         for batch in chunks(batches, "text"):
-            names, codes, bounds = restored_words(batch.column("text"), model.costs)
+            names, codes, bounds = restored_words(batch.column("text"), model.letters)
             hashed = _hashes(names).view(np.int64)
             at = np.searchsorted(known[:-1], hashed)
             value = np.where(known[at] == hashed, weights[at], 0.0)

@@ -82,6 +82,43 @@ def test_disguised_words_are_restored_and_scored(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model)
     flagged = [r.score >= 0.3 for r in scored.orderBy("doc_id").collect()]
     assert flagged == [True] * 5 + [False] * 5
-    with pytest.raises(ValueError):
-        toxicity.fit_toxicity_model(documents, documents.where("toxic = 0"))
+    for table, score in ((documents.where("toxic = 0"), 0), (documents.where("toxic = 1"), 1), (documents.limit(0), 0)):
+        plain = toxicity.fit_toxicity_model(table, table)
+        assert all(abs(r.score - score) < 0.02 and r.evidence == [] for r in toxicity.score_toxicity(documents, plain).collect())
     assert toxicity.score_toxicity(documents.limit(0), model).collect() == []
+
+
+def every_path(spaced: str, letters) -> tuple[float, str]:
+    """The cheapest reading of ``spaced`` among all of them."""
+    best = []
+
+    def go(at, before, a, b, cost, text):
+        if at == len(spaced):
+            best.append((cost + (letters.triples[a, b, 0] if b else 0), text.strip()))
+        elif spaced[at] == " ":
+            go(at + 1, before, a, b, cost, text)
+            if b:
+                go(at + 1, before, 0, 0, cost + letters.triples[a, b, 0], text + " ")
+        else:
+            for symbol, price, letter in toxicity.readings(spaced[at], before):
+                step = (letters.triples[a, b, symbol] if b else letters.pairs[0, symbol]) if symbol else 0
+                go(at + 1, spaced[at], *((b, symbol) if symbol else (a, b)), cost + price + step, text + letter)
+
+    go(0, "", 0, 0, 0.0, "")
+    return min(best)
+
+
+def test_spaces_are_decoded_in_the_lattice(spark):
+    """Made-up sentences with mild insults chosen for the test."""
+    said = ["what a moron he is", "such an idiot and a moron", "a river and a table", "the idiot is at a table", "he is a moron or an idiot"] * 9
+    letters = toxicity.letter_costs(spark.createDataFrame([(t,) for t in said], "text string"))
+    examples = {
+        "x a m o r o n": "a moron", "i d i o t.": "idiot", "m o r o n i d i o t": "moron idiot", "1 d 1 0 t !": "idiot", "an i d i o t é": "an idiot",
+    }
+    for text, want in examples.items():
+        names, codes, _ = toxicity.restored_words(pa.array([text]), letters)
+        assert want in " ".join(names[c] for c in codes), text
+    rng = random.Random(6)
+    for _ in range(150):
+        spaced = " ".join(rng.choices("amoridt1!0é", k=rng.randint(2, 7)))
+        assert toxicity.respace(spaced, letters) == every_path(spaced, letters)[1]
