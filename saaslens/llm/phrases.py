@@ -1,17 +1,16 @@
 """Find phrases whose words stand together more often than chance would have it.
 
-1. Rabin-Karp fingerprints: with running polynomials over the letters and words
-   of many texts, a few array operations hash all their phrases of one length.
+1. Rabin-Karp fingerprints: with running polynomials over the bytes of many
+   texts, a few array operations hash all their phrases of one length.
    Equal fingerprints are counted within a task and then by a shuffle that
-   carries only fingerprints and counts.
+   carries only numbers: fingerprint, count, and where one occurrence stands.
 2. A phrase can be frequent only if the phrases without its first and without
    its last word are. Lengths are therefore counted one after the other, and a
    bitmap of fixed size tells the next pass which phrases to leave out. Chance
    hits in the bitmap cost some work and change no count.
-3. A last pass counts the frequent fingerprints again, together with a second hash
-   that keeps phrases apart which share a fingerprint, and notes where one
-   occurrence of each stands. Only there is its text read, and has to give the
-   fingerprint again.
+3. Only the text of frequent phrases is read, each at its noted place, and has
+   to give the fingerprint again. A second hash keeps phrases apart that
+   share a fingerprint.
 4. Joins between the frequent phrases and their parts give the scores.
 """
 
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saaslens.llm.textops import chunks, is_marked, keys, marks, mix, stored, text_bytes
+from saaslens.llm.textops import chunks, is_marked, keys, marks, mix, rows_with, stored, text_bytes
 
 #: What each byte does: 0 is part of a word, 1 ends a word, 2 ends a piece of text.
 _KIND = np.zeros(256, np.uint8)
@@ -113,46 +112,28 @@ def _tally(hashes: np.ndarray, checks: np.ndarray, weights: np.ndarray) -> tuple
     return order[new], np.add.reduceat(weights[order], np.flatnonzero(new)) if len(order) else weights
 
 
-def _prints(batch: pa.RecordBatch) -> tuple[Words, Fingerprints]:
-    words = split_words(batch.column("text"))
-    return words, Fingerprints(words, np.repeat(batch.column("tongue").to_numpy().view(np.uint64), np.diff(words.bounds)))
-
-
 def _count(sizes: range, shorter):
-    """Fingerprint counts of the phrases of these sizes that may be frequent."""
+    """Fingerprint counts of all phrases of these sizes; with words also those of each language, as phrase of no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shorter.value, np.uint8) if shorter else None
         for batch in chunks(batches, "text"):
-            words, prints = _prints(batch)
-            known = np.ones(len(words.piece) + 1, bool)
+            words = split_words(batch.column("text"))
+            many = np.diff(words.bounds)
+            langs = np.repeat(batch.column("tongue").to_numpy().view(np.uint64), many)
+            prints = Fingerprints(words, langs)
+            known = np.ones(len(langs) + 1, bool)
             if bitmap is not None:
-                inner = np.arange(max(0, len(words.piece) - sizes[0] + 2))
+                inner = np.arange(max(0, len(langs) - sizes[0] + 2))
                 known[inner] = is_marked(bitmap, prints.of(inner, sizes[0] - 1))
-            for size in sizes:
-                known = known[:-1] & known[1:]  # both the phrase without its last and without its first word
-                hashes = prints.of(np.flatnonzero(words.runs(size)[: len(known)] & known), size)
-                one, times = _tally(hashes, hashes, np.ones(len(hashes), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[one].view(np.int64)), pa.array(times)], names=["hash", "times"])
-
-    return run
-
-
-def _locate(longest: int, frequent):
-    """Counts of the frequent fingerprints and a second hash, with one place of each; also, as phrase of no words, those of each language."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(frequent.value, np.uint8)
-        for batch in chunks(batches, "text"):
-            words, prints = _prints(batch)
-            many = np.diff(words.bounds)
-            for size in range(longest + 1):
-                begins, weights = words.bounds[:-1][many > 0], many[many > 0]
+            for size in [0, *sizes] if 1 in sizes else sizes:
                 if size:
-                    begins = np.flatnonzero(words.runs(size))
-                    begins = begins[is_marked(bitmap, prints.of(begins, size))]
+                    known = known[:-1] & known[1:]  # both the phrase without its last and without its first word
+                    begins = np.flatnonzero(words.runs(size)[: len(known)] & known)
                     weights = np.ones(len(begins), np.int64)
-                hashes, checks = prints.of(begins, size), prints.of(begins, size, 1)
+                else:
+                    begins, weights = words.bounds[:-1][many > 0], many[many > 0]
+                hashes, checks = prints.of(begins, size), prints.of(begins, size, 1) >> np.uint64(32)
                 one, times = _tally(hashes, checks, weights)
                 text = np.searchsorted(words.bounds, begins[one], side="right") - 1
                 columns = (hashes[one].view(np.int64), checks[one].view(np.int64), times, batch.column("stamp").to_numpy()[text], begins[one] - words.bounds[text])
@@ -190,21 +171,20 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     texts = documents.where("text is not null").select(
         lang.alias("lang"), F.xxhash64(lang).alias("tongue"), F.xxhash64(lang, "text").alias("stamp"), "text"
     )
-    spark, found, shorter = documents.sparkSession, [], None
+    levels, shorter = [], None
     # From four words on, so few phrases are left that one pass counts all lengths.
     for sizes in [range(n, n + 1) for n in range(1, min(longest, 3) + 1)] + [range(4, longest + 1)] * (longest > 3):
-        counted = texts.select("tongue", "text").mapInArrow(_count(sizes, shorter), "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-        found.append(stored(counted.where(F.col("times") >= least).select("hash")))
-        shorter = spark.sparkContext.broadcast(marks(found[-1], "hash"))
-    frequent = spark.sparkContext.broadcast(marks(reduce(DataFrame.union, found), "hash"))
-    noted = (
-        texts.select("tongue", "stamp", "text")
-        .mapInArrow(_locate(longest, frequent), "hash long, check long, times long, stamp long, word long, size int")
-        .groupBy("hash", "check", "size").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"), F.min_by("word", "stamp").alias("word"))
-        .where(F.col("times") >= least)
-    )
+        counted = (
+            texts.select("tongue", "stamp", "text")
+            .mapInArrow(_count(sizes, shorter), "hash long, check long, times long, stamp long, word long, size int")
+            .groupBy("hash", "check", "size").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"), F.min_by("word", "stamp").alias("word"))
+        )
+        levels.append(stored(counted.where(F.col("times") >= least)))
+        if sizes[-1] < longest:
+            shorter = documents.sparkSession.sparkContext.broadcast(marks(levels[-1], "hash"))
+    noted = reduce(DataFrame.union, levels)
     places = stored(noted.groupBy("stamp").agg(F.collect_list(F.struct("word", "size", "hash", "times")).alias("places")))
-    holders = texts.join(places.select("stamp"), "stamp", "left_semi").dropDuplicates(["stamp"])
+    holders = rows_with(texts, "stamp", places).dropDuplicates(["stamp"])
     return holders.join(places, "stamp").mapInArrow(_read, "lang string, phrase string, size int, times long")
 
 
