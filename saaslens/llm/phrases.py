@@ -3,13 +3,13 @@
 1. Rabin-Karp fingerprints: with running polynomials over the bytes of many
    texts, a few array operations hash all their phrases of one length.
    Equal fingerprints are counted within a task and then by a shuffle that
-   carries only numbers: fingerprint, count, and where one occurrence stands.
+   carries only numbers: fingerprint, count, and the text of one occurrence.
 2. A phrase can be frequent only if the phrases without its first and without
    its last word are. Lengths are therefore counted one after the other, and a
    bitmap of fixed size tells the next pass which phrases to leave out. Chance
    hits in the bitmap cost some work and change no count.
-3. Only the text of frequent phrases is read, each at its noted place, and has
-   to give the fingerprint again. A second hash keeps phrases apart that
+3. Frequent phrases alone are read, each in its noted text, where the same
+   fingerprint has to come up again. A second hash keeps phrases apart that
    share a fingerprint.
 4. Joins between the frequent phrases and their parts give the scores.
 """
@@ -136,29 +136,35 @@ def _count(sizes: range, shorter):
                 hashes, checks = prints.of(begins, size), prints.of(begins, size, 1) >> np.uint64(32)
                 one, times = _tally(hashes, checks, weights)
                 text = np.searchsorted(words.bounds, begins[one], side="right") - 1
-                columns = (hashes[one].view(np.int64), checks[one].view(np.int64), times, batch.column("stamp").to_numpy()[text], begins[one] - words.bounds[text])
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(np.full(len(one), size, np.int32))], names=["hash", "check", "times", "stamp", "word", "size"]
-                )
+                columns = (hashes[one].view(np.int64), checks[one].view(np.int64), times, batch.column("stamp").to_numpy()[text])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["hash", "check", "times", "stamp"])
 
     return run
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for i, places in enumerate(batch.column("places").to_pylist()):
-            words = split_words(batch.column("text")[i : i + 1])
-            langs = np.repeat(batch.column("tongue")[i : i + 1].to_numpy().view(np.uint64), len(words.piece))
-            hashes = Fingerprints(words, langs)
-            lang = batch.column("lang")[i].as_py()
-            for p in places:
-                same = p["word"] + p["size"] <= len(langs) and hashes.of(np.array([p["word"]]), p["size"]).view(np.int64)[0] == p["hash"]
-                if same:
-                    rows.append((lang, words.phrase(p["word"], p["size"]) if p["size"] else "", p["size"], p["times"]))
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "phrase", "size", "times"])
+def _read(longest: int):
+    """Find the noted fingerprints in their texts, and read the phrases there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i, noted in enumerate(batch.column("noted").to_pylist()):
+                words = split_words(batch.column("text")[i : i + 1])
+                prints = Fingerprints(words, np.repeat(batch.column("tongue")[i : i + 1].to_numpy().view(np.uint64), len(words.piece)))
+                lang, times = batch.column("lang")[i].as_py(), {(n["hash"], n["check"]): n["times"] for n in noted}
+                sought = np.array([n["hash"] for n in noted], np.int64).view(np.uint64)
+                for size in range(longest + 1):
+                    begins = np.flatnonzero(words.runs(size)) if size else np.zeros(1, np.int64)
+                    begins = begins[np.isin(prints.of(begins, size), sought)]
+                    pairs = zip(prints.of(begins, size).view(np.int64).tolist(), (prints.of(begins, size, 1) >> np.uint64(32)).tolist(), begins)
+                    for known in ((times.pop((h, c), None), at) for h, c, at in pairs):
+                        if known[0]:
+                            rows.append((lang, words.phrase(known[1], size), size, known[0]))
+            columns = list(zip(*rows)) or [()] * 4
+            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "phrase", "size", "times"])
+
+    return run
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
@@ -176,16 +182,16 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5) -
     for sizes in [range(n, n + 1) for n in range(1, min(longest, 3) + 1)] + [range(4, longest + 1)] * (longest > 3):
         counted = (
             texts.select("tongue", "stamp", "text")
-            .mapInArrow(_count(sizes, shorter), "hash long, check long, times long, stamp long, word long, size int")
-            .groupBy("hash", "check", "size").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"), F.min_by("word", "stamp").alias("word"))
+            .mapInArrow(_count(sizes, shorter), "hash long, check long, times long, stamp long")
+            .groupBy("hash", "check").agg(F.sum("times").alias("times"), F.min("stamp").alias("stamp"))
         )
         levels.append(stored(counted.where(F.col("times") >= least)))
         if sizes[-1] < longest:
             shorter = documents.sparkSession.sparkContext.broadcast(marks(levels[-1], "hash"))
     noted = reduce(DataFrame.union, levels)
-    places = stored(noted.groupBy("stamp").agg(F.collect_list(F.struct("word", "size", "hash", "times")).alias("places")))
+    places = stored(noted.groupBy("stamp").agg(F.collect_list(F.struct("hash", "check", "times")).alias("noted")))
     holders = rows_with(texts, "stamp", places).dropDuplicates(["stamp"])
-    return holders.join(places, "stamp").mapInArrow(_read, "lang string, phrase string, size int, times long")
+    return holders.join(places, "stamp").mapInArrow(_read(longest), "lang string, phrase string, size int, times long")
 
 
 def mine_phrases(documents: DataFrame, least: int = 100, longest: int = 5, covered: int = 100) -> DataFrame:
