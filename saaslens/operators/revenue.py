@@ -82,7 +82,7 @@ def mrr_trend(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _month_changes(subs: DataFrame, *keys) -> DataFrame:
+def month_changes(subs: DataFrame, *keys) -> DataFrame:
     """+mrr at the first month-end a segment is valid, -mrr after its last.
 
     A segment is valid at the last day of months ``month(start)`` through
@@ -111,7 +111,7 @@ def mrr_month_end(subscriptions: DataFrame) -> DataFrame:
     subs = distinct_segments(subscriptions, ["user_id", "start_date", "end_date", "mrr"]).drop("subscription_id")
     bounds = subs.agg(month_index(F.min("start_date")).alias("lo"), month_index(F.max("start_date")).alias("hi"))
     spine = month_index_spine(bounds, "lo", "hi")
-    changes = _month_changes(subs, "user_id")
+    changes = month_changes(subs, "user_id")
     monthly = changes.groupBy("m").agg(F.sum("v").alias("v"), F.sum("c").alias("c"))
     # Distinct users: per (user, month) net change, then per-user running
     # count; a user adds one when the count turns positive and removes one
@@ -145,7 +145,7 @@ def revenue_cohort_retention(users: DataFrame, subscriptions: DataFrame, max_mon
     subs = distinct_segments(
         subscriptions.where(F.col("user_id").isNotNull()), ["user_id", "start_date", "end_date", "mrr"]
     ).drop("subscription_id")
-    changes = _month_changes(subs.join(people, "user_id"), "cohort").groupBy("cohort", "m").agg(
+    changes = month_changes(subs.join(people, "user_id"), "cohort").groupBy("cohort", "m").agg(
         F.sum("v").alias("v")
     )
     grid = people.select("cohort").distinct().select(
@@ -184,7 +184,7 @@ def cohort_ltv(users: DataFrame, subscriptions: DataFrame, observed_through) ->
         subscriptions.where(F.col("user_id").isNotNull()), ["user_id", "start_date", "end_date", "mrr"]
     ).drop("subscription_id")
     # What started before the signup month counts from that month on.
-    changes = _month_changes(subs.join(people, "user_id"), "acquisition_channel", "cohort").select(
+    changes = month_changes(subs.join(people, "user_id"), "acquisition_channel", "cohort").select(
         "acquisition_channel", "cohort", F.greatest("m", "cohort").alias("m"), "v", F.lit(0).cast("bigint").alias("n")
     )
     grid = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.functions.dates import last_observed_day, report_date
-from saaslens.operators import acquisition, differences, engagement, health, plan_usage, retention, revenue, support, triage
+from saaslens.operators import acquisition, differences, engagement, expansion, forecast, health, plan_usage, retention, revenue, support, triage
 from saaslens.sources.tables import read_table
 
 
@@ -294,6 +294,14 @@ def usage_by_plan_held(spark: SparkSession, data_dir: str, observed_through: str
     )
 
 
+def expansion_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expansion.expansion_signals(_users(spark, data_dir), _subs(spark, data_dir), _events(spark, data_dir))
+
+
+def mrr_forecast(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    return forecast.mrr_forecast(_subs(spark, data_dir), last_observed_day(cutoff))
+
+
 # Support ---------------------------------------------------------------------
 
 def resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:

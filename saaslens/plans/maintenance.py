@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.functions.dates import last_observed_day, report_date
-from saaslens.operators import acquisition, active_ranges, models
+from saaslens.operators import acquisition, active_ranges, models, user_months
 from saaslens.plans import suite
 from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality, spellings
@@ -66,6 +66,17 @@ def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("account_map")
 
 
+def user_month_history(spark: SparkSession, data_dir: str, observed_through: str | None = None) -> DataFrame:
+    """Store what was known of every user at the end of each month; a rerun replaces the table."""
+    tables = read_tables(spark, data_dir)
+    store = TableStore(spark, fixed_folder(spark, "user_month_history", data_dir))
+    history = user_months.user_month_history(
+        tables.users, tables.subscriptions, tables.plans, tables.product_events, tables.support_tickets, last_observed_day(observed_through)
+    )
+    store.write(history, "history")
+    return store.read("history")
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each date's active users, and read from them the last 7, 28 and 90 days of every date."""
     store = TableStore(spark, job_folder(spark, "active_users", data_dir))

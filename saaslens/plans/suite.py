@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.functions.dates import last_observed_day, report_date
-from saaslens.operators import acquisition, differences, engagement, health, plan_usage, retention, revenue, support, triage
+from saaslens.operators import acquisition, differences, engagement, expansion, forecast, health, plan_usage, retention, revenue, support, triage
 from saaslens.sources import load, quality
 from saaslens.sources.schemas import SCHEMAS
 from saaslens.sources.store import TableStore
@@ -96,6 +96,8 @@ def analyses(as_of: str | None = None, observed_through: str | None = None) -> d
         "cohort_ltv": lambda t: revenue.cohort_ltv(t.users, t.subscriptions, observed_through),
         "plan_upgrade_paths": lambda t: revenue.plan_upgrade_paths(t.users, t.subscriptions),
         "usage_by_plan_held": lambda t: plan_usage.usage_by_plan_held(t.subscriptions, t.plans, t.product_events, observed_through),
+        "expansion_signals": lambda t: expansion.expansion_signals(t.users, t.subscriptions, t.product_events),
+        "mrr_forecast": lambda t: forecast.mrr_forecast(t.subscriptions, observed_through),
         "overtaken_tickets": lambda t: triage.overtaken_tickets(t.support_tickets),
         "segment_differences": lambda t: differences.segment_differences(t.users, t.subscriptions, t.product_events, t.support_tickets),
         "customer_health_scorecard": lambda t: health.customer_health_scorecard(
