@@ -1,89 +1,91 @@
-"""Find the licence of each file from its header, or from its folder.
+"""Find the licence of each file from its header or licence text, or from its folder.
 
-A line that speaks of a licence is compared with the notices of known
-licences: both become sparse vectors of word counts, weighted by how rare a
-word is among all files, and the cosine decides. Files without a notice
-inherit from the nearest folder above that has a licence file. Everything
-runs as DataFrame operations.
+Lines, paragraphs, comment blocks and whole licence files are compared with the
+standard wording of known licences: both become sparse vectors of word counts,
+weighted by how rare a word is among all files, and the cosine decides. Files
+without a notice inherit from the nearest folder above that has a licence file.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saaslens.llm.license_texts import templates
 from saaslens.llm.textops import stored
 
-#: Notices by which licences announce themselves in headers and licence files.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
-]
-#: A line without any of these says nothing about a licence.
-SPEAKS = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
+#: Every standard wording has one of these, so a passage without any says nothing about a licence.
+SPEAKS = r"(?i)licen[cs]|permission|redistribut|public domain|creative commons|mozilla public|cc0|spdx"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
+#: From this cosine on, a longer passage says more than a shorter one.
+SURE = 0.85
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
+def _passages(files: DataFrame) -> DataFrame:
+    """``(path, said)``: the words of every passage that may speak of a licence.
+
+    Passages are lines, paragraphs (up to a line without letters and digits, such
+    as an empty comment line), blocks (up to an empty line) and whole licence files.
+    """
+    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    passages = F.concat(F.split("text", r"\R"), F.split("text", r"\R[^\p{L}\p{N}\r\n]*\R"), F.split("text", r"\R[ \t]*\R"), whole)
+    speaking = F.filter(passages, lambda p: p.rlike(SPEAKS))
+    said = F.array_distinct(F.transform(speaking, lambda p: F.array_join(_words(p), " ")))
+    return files.where(F.col("text").rlike(SPEAKS)).select("path", F.explode(said).alias("said"))
+
+
 def licence_notices(files: DataFrame, least: float = 0.6) -> DataFrame:
-    """``(path, licence, cosine)``: the best notice of each file that has one."""
+    """``(path, licence, cosine)``: the best notice of each file that has one.
+
+    The longest passage with a cosine of ``SURE`` or more counts, so that a whole
+    licence outweighs an opening that it shares with others; without one, the
+    passage of highest cosine.
+    """
     spark = files.sparkSession
-    notices = spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)], "notice int, licence string, said string")
-    terms = notices.select("notice", F.explode(_words(F.col("said"))).alias("word")).groupBy("notice", "word").agg(F.count("*").alias("times"))
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates())], "notice int, licence string, wording string, names string")
+    terms = (
+        known.select("notice", F.explode(_words(F.col("wording"))).alias("word"), F.split("names", " ").alias("names"))
+        .groupBy("notice", "word").agg(F.count("*").alias("times"), F.first(F.array_contains("names", F.col("word"))).cast("int").alias("named"))
+    )
     total = files.count()
+    rarity = F.log(F.lit(total + 1.0) / (F.coalesce("holders", F.lit(0)) + 1)) + 1
 
-    def rarity(holders: str) -> Column:
-        return F.log(F.lit(total + 1.0) / (F.coalesce(holders, F.lit(0)) + 1)) + 1
-
-    lines = (
-        files.where(F.col("text").rlike(SPEAKS))
-        .select("path", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("line"))
-        .where(F.col("line").rlike(SPEAKS))
-    )
-    # Equal lines are compared once.
-    distinct = stored(lines.select("line").distinct())
-    counts = distinct.select("line", F.explode(_words(F.col("line"))).alias("word")).groupBy("line", "word").agg(F.count("*").alias("n"))
-    # Ordinary words of a line need their true frequency too, or they would outweigh the notice.
-    vocabulary = stored(counts.select("word").union(terms.select("word")).distinct())
+    passages = _passages(files).withColumn("key", F.md5("said"))
+    # Equal passages are compared once, under a short key.
+    distinct = passages.select("key", "said").distinct()
+    counts = stored(distinct.select("key", F.explode(F.split("said", " ")).alias("word")).groupBy("key", "word").agg(F.count("*").alias("n")))
+    # Ordinary words of a passage need their true frequency too, or they would outweigh the notice.
+    vocabulary = counts.select("word").union(terms.select("word")).distinct()
     common = stored(
-        files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(vocabulary, "word", "left_semi")
-        .groupBy("word").agg(F.count("*").alias("holders"))
+        files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("holders"))
+        .join(vocabulary, "word", "left_semi")
     )
-    weighed = counts.join(common, "word", "left").select("line", "word", (F.col("n") * rarity("holders")).alias("w"))
-    known = terms.join(common, "word", "left").select("notice", "word", (F.col("times") * rarity("holders")).alias("v"))
-    line_length = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("line_length"))
-    notice_length = known.groupBy("notice").agg(F.sqrt(F.sum(F.col("v") ** 2)).alias("notice_length"))
+    weighed = counts.join(common, "word", "left").select("key", "word", (F.col("n") * rarity).alias("w"))
+    wording = terms.join(common, "word", "left").select("notice", "word", "named", (F.col("times") * rarity).alias("v"))
+    passage_length = weighed.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("passage_length"))
+    notice_length = wording.groupBy("notice").agg(F.sqrt(F.sum(F.col("v") ** 2)).alias("notice_length"), F.sum("named").alias("names"))
     cosines = (
-        weighed.join(known, "word").groupBy("line", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-        .join(line_length, "line").join(notice_length, "notice").join(notices, "notice")
-        .select("line", "licence", F.round(F.col("dot") / F.col("line_length") / F.col("notice_length"), 9).alias("cosine"))
+        weighed.join(F.broadcast(wording), "word").groupBy("key", "notice").agg(F.sum(F.col("w") * F.col("v")).alias("dot"), F.sum("named").alias("found"))
+        .join(F.broadcast(notice_length), "notice").where("found = names").join(passage_length, "key").join(F.broadcast(known.select("notice", "licence")), "notice")
+        .select("key", "licence", "passage_length", F.round(F.col("dot") / F.col("passage_length") / F.col("notice_length"), 9).alias("cosine"))
         .where(F.col("cosine") >= least)
     )
-    best = Window.partitionBy("line").orderBy(F.desc("cosine"), "licence")
-    judged = cosines.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place")
-    found = lines.join(judged, "line").groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("b"))
+    judged = cosines.groupBy("key").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence", "passage_length")).alias("b")).select("key", "b.*")
+    sure = F.when(F.col("c") <= -SURE, F.round(-F.col("passage_length"), 6)).otherwise(0.0)
+    found = passages.select("path", "key").join(judged, "key").groupBy("path").agg(F.min(F.struct(sure.alias("s"), "c", "licence")).alias("b"))
     return found.select("path", "b.licence", (-F.col("b.c")).alias("cosine"))
 
 
 def scan_licences(files: DataFrame, least: float = 0.6) -> DataFrame:
     """``files`` with ``licence``, ``cosine`` and ``licence_from``: ``header``, ``folder`` or null.
 
-    ``files`` needs ``path``, with slashes, and ``text``. A file takes the
-    notice of highest cosine, at least ``least``; otherwise that of the
+    ``files`` needs ``path``, with slashes, and ``text``. A file takes its
+    best notice (see :func:`licence_notices`), of cosine ``least`` or more; otherwise that of the
     nearest folder above it, its own included, that holds a licence file with
     such a notice. Of several licence files in a folder the clearest counts,
     then the first by name of licence. A null path inherits nothing and null
