@@ -21,6 +21,7 @@ from saaslens.plans.jobs import table
 from saaslens.sources import export, load, maintain, quality, spellings
 from saaslens.sources.store import TableStore, continued_folder, fixed_folder, job_folder, new_version
 from saaslens.sources.tables import read_tables
+from saaslens.streaming.alerts import ActivationAlerts
 from saaslens.streaming.ingest import EventIngest
 
 
@@ -94,6 +95,15 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streaming_activation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the event files that have arrived since the last run, and return the alerts that now hold."""
+    source = f"{data_dir.rstrip('/')}/product_events.parquet"
+    root = continued_folder(spark, "activation_alerts", source)
+    watch = ActivationAlerts(spark, table(spark, data_dir, "users"), f"{root}/tables")
+    watch.run(source, f"{root}/checkpoint", files_per_batch=FILES_PER_BATCH)
+    return watch.alerts()
+
+
 def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
     """The stored events and counts, after taking in the files that have arrived since the last run."""
     source = f"{data_dir.rstrip('/')}/product_events.parquet"

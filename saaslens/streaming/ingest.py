@@ -20,6 +20,8 @@ neither loses nor double-counts a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,24 @@ def _months_of(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def process_files(
+    spark: SparkSession, source: str, checkpoint: str, process_batch: Callable[[DataFrame, int], None], files_per_batch: int | None = None
+) -> None:
+    """Pass every event file under ``source`` that ``checkpoint`` does not know yet to ``process_batch``, and stop."""
+    reader = spark.readStream.schema(PRODUCT_EVENTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        stream = reader.parquet(source)
+    else:
+        # A single-file table: watch its folder for that one name.
+        stream = reader.option("pathGlobFilter", str(path.getName())).parquet(str(path.getParent().toString()))
+    query = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 class EventIngest:
     """Exactly-once ingest of an event stream into ``root``."""
 
@@ -126,24 +146,7 @@ class EventIngest:
 
     def run(self, source: str, checkpoint: str, files_per_batch: int | None = None) -> None:
         """Process every file now under ``source`` and stop (restartable)."""
-        reader = self.spark.readStream.schema(PRODUCT_EVENTS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(source)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.getFileStatus(path).isDirectory():
-            stream = reader.parquet(source)
-        else:
-            # A single-file table: watch its folder for that one name.
-            stream = reader.option("pathGlobFilter", str(path.getName())).parquet(str(path.getParent().toString()))
-        query = (
-            stream.writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        process_files(self.spark, source, checkpoint, self.process_batch, files_per_batch)
 
     def events(self) -> DataFrame:
         table = _read_or_none(self.spark, self.events_path)
