@@ -22,6 +22,7 @@ from saaslens.functions.dates import (
 )
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
+from saaslens.functions.spread import spread
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
 
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
@@ -35,13 +36,14 @@ def distinct_events(product_events: DataFrame, columns=None) -> DataFrame:
 
     Redelivered copies are identical rows, so a plain ``distinct`` over any
     columns that include the id leaves one row per event.  It runs as a
-    hash aggregate on the columns themselves (combined map-side), where a
-    keyed ``dropDuplicates`` would need a sort-based ``first()`` for text.
+    hash aggregate on the columns themselves, where a keyed
+    ``dropDuplicates`` would need a sort-based ``first()`` for text.  Events
+    are dealt out by id first, so a task's memory doesn't grow with the table.
     """
     cols = columns or product_events.columns
     if "event_id" not in cols:
         cols = ["event_id", *cols]
-    return product_events.select(*cols).distinct()
+    return spread(product_events.select(*cols), "event_id").distinct()
 
 
 def distinct_users(users: DataFrame, columns=None) -> DataFrame:
@@ -144,8 +146,9 @@ def activation_by_cohort(users: DataFrame, product_events: DataFrame) -> DataFra
 def event_frequency(product_events: DataFrame) -> DataFrame:
     """Distinct events per event type, as stored."""
     return (
-        product_events.groupBy("event_type")
-        .agg(F.count_distinct("event_id").alias("events"))
+        distinct_events(product_events, ["event_id", "event_type"])
+        .groupBy("event_type")
+        .agg(F.count("event_id").alias("events"))
     )
 
 
@@ -238,7 +241,7 @@ def top_users_by_events(product_events: DataFrame, n: int = 100) -> DataFrame:
     The ranking is a top-k (per-partition top ``n``, then a merge); the grand
     total is a scalar subquery over the per-user counts.
     """
-    per_user = product_events.groupBy("user_id").agg(F.count_distinct("event_id").alias("events"))
+    per_user = distinct_events(product_events, ["event_id", "user_id"]).groupBy("user_id").agg(F.count("event_id").alias("events"))
     total = per_user.agg(F.sum("events")).scalar()
     top = (
         per_user.where(F.col("user_id").isNotNull())
@@ -262,9 +265,10 @@ def feature_adoption(users: DataFrame, product_events: DataFrame) -> DataFrame:
     known users sees at most one row per user and type.
     """
     per_pair = (
-        product_events.where(F.col("user_id").isNotNull())
+        distinct_events(product_events, ["event_id", "user_id", "event_type"])
+        .where(F.col("user_id").isNotNull())
         .groupBy("user_id", "event_type")
-        .agg(F.count_distinct("event_id").alias("n"))
+        .agg(F.count("event_id").alias("n"))
     )
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     kept = per_pair.join(known, "user_id", "left_semi")

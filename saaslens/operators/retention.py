@@ -204,9 +204,10 @@ def churn_by_early_engagement(
 def lifetime_event_counts(users: DataFrame, product_events: DataFrame) -> DataFrame:
     """Distinct lifetime events per distinct user (0 for users without any)."""
     per_user = (
-        product_events.where(F.col("user_id").isNotNull())
+        distinct_events(product_events, ["event_id", "user_id"])
+        .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count_distinct("event_id").alias("_events"))
+        .agg(F.count("event_id").alias("_events"))
     )
     people = distinct_users(users, ["user_id"])
     return people.join(per_user, "user_id", "left").select(
