@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from saaslens.functions.spread import MOST_ROWS, PIECES, pieces
 from saaslens.operators import engagement
+from saaslens.sources import quality
 from saaslens.sources.schemas import SCHEMAS
 
 
@@ -44,3 +45,9 @@ def test_feature_adoption_deals_events_out_first(spark, events, capsys):
     out = engagement.feature_adoption(users, events)
     assert not grouped_before_shuffle(out, capsys)
     assert [(r.adopters, r.events) for r in out.collect()] == [(5, sum(i % 7 < 5 for i in range(50)))]
+
+
+def test_key_check_deals_keys_out_first(events, capsys):
+    out = quality._key_violations(events, "product_events", "event_id")
+    assert not grouped_before_shuffle(out, capsys)
+    assert out.first().violations == 100
