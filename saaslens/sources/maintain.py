@@ -8,10 +8,13 @@ that stops midway leaves the previous version current.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saaslens.functions.spread import spread_in_order
 from saaslens.sources.store import TableStore
 
 ARRIVAL = "_arrival"
@@ -44,10 +47,19 @@ def last_per_key(batch: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in cols if c != key])
 
 
-def upsert(spark: SparkSession, root: str, name: str, batch: DataFrame, key: str, partition_by=None) -> DataFrame:
-    """Merge ``batch`` into table ``name`` by ``key`` and return the new table."""
+def one_per_key(batch: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row per non-NULL key of a batch whose rows with equal keys are copies.
+
+    A task gets a range of keys, which it sorts once to find the copies. Rows
+    are ordered by the columns ``within`` first, in which copies agree too.
+    """
+    order = [*within, key]
+    return spread_in_order(batch.where(F.col(key).isNotNull()), *order).dropDuplicates(order)
+
+
+def upsert(spark: SparkSession, root: str, name: str, incoming: DataFrame, key: str, partition_by=None) -> DataFrame:
+    """Merge ``incoming``, which has one row per ``key``, into table ``name`` and return the new table."""
     store = TableStore(spark, root)
-    incoming = last_per_key(batch, key)
     current = store.read(name)
     if current is None:
         merged = incoming
@@ -66,12 +78,12 @@ def dedupe_events(spark: SparkSession, product_events: DataFrame, root: str, nam
     matter.  Re-merging the same input adds and changes nothing.
     """
     cols = product_events.columns
-    merged = upsert(spark, root, name, product_events, "event_id")
+    merged = upsert(spark, root, name, one_per_key(product_events, "event_id"), "event_id")
     return merged.select(*cols)
 
 
 def merge_subscription_updates(spark: SparkSession, batch: DataFrame, root: str, name: str = "subscriptions") -> DataFrame:
     """Upsert subscription segments by subscription_id; later input rows win."""
     cols = batch.columns
-    merged = upsert(spark, root, name, with_arrival_order(batch), "subscription_id")
+    merged = upsert(spark, root, name, last_per_key(batch, "subscription_id"), "subscription_id")
     return merged.select(*cols)

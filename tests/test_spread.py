@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from saaslens.functions.spread import MOST_ROWS, PIECES, pieces
 from saaslens.operators import engagement
-from saaslens.sources import quality
+from saaslens.sources import maintain, quality
 from saaslens.sources.schemas import SCHEMAS
 
 
@@ -51,3 +51,9 @@ def test_key_check_deals_keys_out_first(events, capsys):
     out = quality._key_violations(events, "product_events", "event_id")
     assert not grouped_before_shuffle(out, capsys)
     assert out.first().violations == 100
+
+
+def test_clean_events_are_dealt_out_first(events, capsys):
+    out = maintain.one_per_key(events, "event_id")
+    assert not grouped_before_shuffle(out, capsys)
+    assert out.count() == 50
