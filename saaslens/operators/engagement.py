@@ -22,7 +22,7 @@ from saaslens.functions.dates import (
 )
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
-from saaslens.functions.spread import spread
+from saaslens.functions.spread import pieces, spread
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
 
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
@@ -287,20 +287,19 @@ def feature_adoption(users: DataFrame, product_events: DataFrame) -> DataFrame:
 def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Split each user's events into sessions broken by more than ``gap_minutes``.
 
-    Events are ordered per user and hour and collapsed into the parts of
-    sessions that lie in that hour. Only these parts, whose number the
-    calendar bounds, are ordered per user to join them across hours.
+    Events are dealt out by user and hour, where copies meet too, and
+    collapsed there into the parts of sessions that lie in that hour. Only
+    these parts, whose number the calendar bounds, are ordered per user to
+    join them across hours.
     """
     gap_us = gap_minutes * 60 * 1_000_000
 
     def starts(previous_end, start):
         return F.when(micros_between(previous_end, start) <= gap_us, 0).otherwise(1)
 
-    events = (
-        distinct_events(product_events, ["event_id", "user_id", "event_timestamp", "event_type"])
-        .where(F.col("user_id").isNotNull())
-        .withColumn("_hour", hour_start("event_timestamp"))
-    )
+    columns = ["event_id", "user_id", "event_timestamp", "event_type", hour_start("event_timestamp").alias("_hour")]
+    n = pieces(product_events.count())
+    events = product_events.where(F.col("user_id").isNotNull()).select(*columns).repartition(n, "user_id", "_hour").distinct()
     in_hour = Window.partitionBy("user_id", "_hour").orderBy("event_timestamp", "event_id")
     parts = (
         events.withColumn("_new", starts(F.lag("event_timestamp").over(in_hour), F.col("event_timestamp")))
@@ -315,7 +314,8 @@ def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MIN
     )
     in_user = Window.partitionBy("user_id").orderBy("_start")
     return (
-        parts.withColumn("_new", starts(F.lag("_end").over(in_user), F.col("_start")))
+        parts.repartition(n, "user_id")
+        .withColumn("_new", starts(F.lag("_end").over(in_user), F.col("_start")))
         .withColumn("_session", F.sum("_new").over(in_user))
         .select("*", F.posexplode_outer("_types").alias("_i", "_type"))
         .groupBy("user_id", "_session")

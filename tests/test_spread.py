@@ -47,6 +47,12 @@ def test_feature_adoption_deals_events_out_first(spark, events, capsys):
     assert [(r.adopters, r.events) for r in out.collect()] == [(5, sum(i % 7 < 5 for i in range(50)))]
 
 
+def test_sessions_deal_events_out_first(events, capsys):
+    out = engagement.event_sessions(events)
+    assert not grouped_before_shuffle(out, capsys)
+    assert sum(r.events for r in out.collect()) == 50
+
+
 def test_key_check_deals_keys_out_first(events, capsys):
     out = quality._key_violations(events, "product_events", "event_id")
     assert not grouped_before_shuffle(out, capsys)
