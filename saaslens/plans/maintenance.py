@@ -107,7 +107,7 @@ def streaming_activation_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
     """The stored events and counts, after taking in the files that have arrived since the last run."""
     source = f"{data_dir.rstrip('/')}/product_events.parquet"
-    root = continued_folder(spark, "event_ingest", source)
+    root = continued_folder(spark, "event_batches", source)
     ingest = EventIngest(spark, f"{root}/tables")
     ingest.run(source, f"{root}/checkpoint", files_per_batch=FILES_PER_BATCH)
     return ingest

@@ -1,21 +1,20 @@
 """Streaming event ingest with exact de-duplication, however late a copy.
 
-The raw event files are read as a stream.  Each micro-batch is merged into
-a stored event table partitioned by calendar month: the batch is
-de-duplicated by ``event_id`` and anti-joined with the table on
-(``event_month``, ``event_id``), so a copy arriving weeks later is
-recognised while only the months present in the batch are read (copies
-share their timestamp, hence their month).  The table itself is the
-de-duplication state, so it grows with storage rather than executor memory,
-and no watermark ever drops a late row.
-
-Per batch, the rows that are genuinely new also feed two small running
-tables: counts per (hour, event type) and, through a table of distinct
-(day, user) pairs, active users per day.  Their per-batch increments are
-committed under the batch id *before* the event table is appended, and a
-batch whose increments already exist only re-runs the idempotent append.
-So a stop at any point, followed by a restart from the stream checkpoint,
-neither loses nor double-counts a row.
+The raw event files are read as a stream.  The new events of each
+micro-batch are stored once, as a table of their own in the order of their
+months: the batch is de-duplicated by ``event_id`` and anti-joined with the
+events of earlier batches on (``event_month``, ``event_id``), so a copy
+arriving weeks later is recognised while only the months present in the
+batch are read (copies share their timestamp, hence their month).  The
+stored events are the de-duplication state, so it grows with storage rather
+than executor memory, and no watermark ever drops a late row.
+
+The stored events of a batch then feed two small running tables: counts per
+(hour, event type) and, through a table of distinct (day, user) pairs,
+active users per day.  Every table is committed whole under the batch id,
+and a batch that runs again only adds the tables that it lacks.  So a stop at
+any point, followed by a restart from the stream checkpoint, neither loses
+nor double-counts a row.
 """
 
 from __future__ import annotations
@@ -24,8 +23,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saaslens.functions.dates import hour_start, month_start
+from saaslens.functions.spread import spread_in_order
+from saaslens.sources.maintain import one_per_key
 from saaslens.sources.schemas import PRODUCT_EVENTS
 from saaslens.sources.store import TableStore
 
@@ -33,23 +35,20 @@ EVENTS = "events"
 HOURLY = "hourly_increments"
 ACTIVE_PAIRS = "active_pairs"
 DAILY = "daily_increments"
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return None
-    return spark.read.parquet(path)
+#: Columns of the tables that later batches are compared with, and what tells their rows apart within a month.
+STORED = {
+    EVENTS: StructType([*PRODUCT_EVENTS.fields]).add("event_month", "date"),
+    ACTIVE_PAIRS: StructType().add("activity_date", "date").add("user_id", "long").add("activity_month", "date"),
+}
+KEYS = {EVENTS: ["event_id"], ACTIVE_PAIRS: ["activity_date", "user_id"]}
 
 
 def _months_of(df: DataFrame, column: str) -> list:
     """The distinct months in ``df[column]``.
 
-    At most one value per calendar month, so the list is small.  Filtering
-    the stored table on it prunes to those month folders before the
-    anti-join; a left-anti join gets no dynamic partition pruning, so
-    without it every batch would scan the ids of all stored months.
+    At most one value per calendar month, so the list is small.  Stored rows
+    are ordered by month, so a filter on the list skips most of them by the
+    statistics of their files before the anti-join.
     """
     return [r[0] for r in df.select(column).distinct().collect()]
 
@@ -78,65 +77,43 @@ class EventIngest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = TableStore(spark, f"{self.root}/increments")
-
-    @property
-    def events_path(self) -> str:
-        return f"{self.root}/{EVENTS}"
-
-    @property
-    def pairs_path(self) -> str:
-        return f"{self.root}/{ACTIVE_PAIRS}"
-
-    def _new_rows(self, batch: DataFrame) -> DataFrame:
-        rows = batch.dropDuplicates(["event_id"]).where(F.col("event_id").isNotNull())
-        rows = rows.withColumn("event_month", month_start("event_timestamp"))
-        existing = _read_or_none(self.spark, self.events_path)
-        if existing is None:
-            return rows
-        stored = existing.where(F.col("event_month").isin(_months_of(rows, "event_month")))
-        return rows.join(stored.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
-
-    def _new_pairs(self, new_rows: DataFrame) -> DataFrame:
-        pairs = (
-            new_rows.where(F.col("user_id").isNotNull())
-            .select(F.to_date("event_timestamp").alias("activity_date"), "user_id")
-            .distinct()
-            .withColumn("activity_month", month_start("activity_date"))
-        )
-        existing = _read_or_none(self.spark, self.pairs_path)
-        if existing is None:
-            return pairs
-        stored = existing.where(F.col("activity_month").isin(_months_of(pairs, "activity_month")))
-        return pairs.join(
-            stored.select("activity_month", "activity_date", "user_id"),
-            ["activity_month", "activity_date", "user_id"],
-            "left_anti",
-        )
+        self.store = TableStore(spark, self.root)
+
+    def _stored(self, kind: str, before: str | None = None) -> DataFrame:
+        """The rows of every batch, or of those before ``before``."""
+        paths = [p for p in self.store.committed_paths(kind) if before is None or p.split("/")[-2] < before]
+        return self.spark.read.schema(STORED[kind]).parquet(*paths) if paths else self.spark.createDataFrame([], STORED[kind])
+
+    def _add(self, kind: str, version: str, rows: DataFrame, month: str) -> None:
+        """Store those of ``rows`` that no earlier batch has."""
+        earlier = self._stored(kind, before=version)
+        if not earlier.isEmpty():
+            keys = [month, *KEYS[kind]]
+            known = earlier.where(F.col(month).isin(_months_of(rows, month)))
+            rows = rows.join(known.select(*keys), keys, "left_anti")
+        self.store.write(rows, f"{kind}/{version}")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:012d}"
-        new_rows = self._new_rows(batch).persist()
-        new_pairs = self._new_pairs(new_rows).persist()
-        try:
-            if self.store.current_version(f"{HOURLY}/{version}") is None:
-                hourly = new_rows.groupBy(
-                    hour_start("event_timestamp").alias("event_hour"), "event_type"
-                ).agg(F.count(F.lit(1)).alias("events"))
-                self.store.write(hourly, f"{HOURLY}/{version}")
-            if self.store.current_version(f"{DAILY}/{version}") is None:
-                per_day_users = new_pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users"))
-                per_day_events = new_rows.groupBy(F.to_date("event_timestamp").alias("activity_date")).agg(
-                    F.count(F.lit(1)).alias("events")
-                )
-                daily = per_day_events.join(per_day_users, "activity_date", "full").fillna(0, ["events", "new_users"])
-                self.store.write(daily, f"{DAILY}/{version}")
-            # Both appends are idempotent: they add only rows not yet stored.
-            new_pairs.write.mode("append").partitionBy("activity_month").parquet(self.pairs_path)
-            new_rows.write.mode("append").partitionBy("event_month").parquet(self.events_path)
-        finally:
-            new_pairs.unpersist()
-            new_rows.unpersist()
+        done = {kind: self.store.exists(f"{kind}/{version}") for kind in (EVENTS, HOURLY, ACTIVE_PAIRS, DAILY)}
+        if not done[EVENTS]:
+            dated = batch.withColumn("event_month", month_start("event_timestamp"))
+            self._add(EVENTS, version, one_per_key(dated, "event_id", within=["event_month"]), "event_month")
+        events = self.store.read(f"{EVENTS}/{version}", schema=STORED[EVENTS])
+        if not done[HOURLY]:
+            hourly = events.groupBy(hour_start("event_timestamp").alias("event_hour"), "event_type")
+            self.store.write(hourly.agg(F.count(F.lit(1)).alias("events")), f"{HOURLY}/{version}")
+        day = F.to_date("event_timestamp").alias("activity_date")
+        if not done[ACTIVE_PAIRS]:
+            known = events.where(F.col("user_id").isNotNull()).select(day, "user_id")
+            pairs = spread_in_order(known, "activity_date", "user_id").distinct()
+            self._add(ACTIVE_PAIRS, version, pairs.withColumn("activity_month", month_start("activity_date")), "activity_month")
+        if not done[DAILY]:
+            pairs = self.store.read(f"{ACTIVE_PAIRS}/{version}", schema=STORED[ACTIVE_PAIRS])
+            per_day_users = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users"))
+            per_day_events = events.groupBy(day).agg(F.count(F.lit(1)).alias("events"))
+            daily = per_day_events.join(per_day_users, "activity_date", "full").fillna(0, ["events", "new_users"])
+            self.store.write(daily, f"{DAILY}/{version}")
 
     def _increments(self, kind: str, schema: str) -> DataFrame:
         paths = self.store.committed_paths(kind)
@@ -149,8 +126,7 @@ class EventIngest:
         process_files(self.spark, source, checkpoint, self.process_batch, files_per_batch)
 
     def events(self) -> DataFrame:
-        table = _read_or_none(self.spark, self.events_path)
-        return table.select(*PRODUCT_EVENTS.fieldNames())
+        return self._stored(EVENTS).select(*PRODUCT_EVENTS.fieldNames())
 
     def hourly_counts(self) -> DataFrame:
         """Events per (event_hour, event_type) over everything ingested."""

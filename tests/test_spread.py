@@ -11,6 +11,7 @@ from saaslens.functions.spread import MOST_ROWS, PIECES, pieces
 from saaslens.operators import engagement
 from saaslens.sources import maintain, quality
 from saaslens.sources.schemas import SCHEMAS
+from saaslens.streaming.ingest import EventIngest
 
 
 @pytest.fixture
@@ -63,3 +64,10 @@ def test_clean_events_are_dealt_out_first(events, capsys):
     out = maintain.one_per_key(events, "event_id")
     assert not grouped_before_shuffle(out, capsys)
     assert out.count() == 50
+
+
+def test_a_batch_of_events_is_stored_and_not_held(events, scratch, monkeypatch):
+    monkeypatch.setattr(type(events), "persist", None)
+    ingest = EventIngest(events.sparkSession, scratch)
+    ingest.process_batch(events, 0)
+    assert ingest.events().count() == sum(r.events for r in ingest.hourly_counts().collect()) == 50
