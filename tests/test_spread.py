@@ -11,6 +11,7 @@ from saaslens.functions.spread import MOST_ROWS, PIECES, pieces
 from saaslens.operators import engagement
 from saaslens.sources import maintain, quality
 from saaslens.sources.schemas import SCHEMAS
+from saaslens.sources.store import TableStore
 from saaslens.streaming.ingest import EventIngest
 
 
@@ -71,3 +72,12 @@ def test_a_batch_of_events_is_stored_and_not_held(events, scratch, monkeypatch):
     ingest = EventIngest(events.sparkSession, scratch)
     ingest.process_batch(events, 0)
     assert ingest.events().count() == sum(r.events for r in ingest.hourly_counts().collect()) == 50
+
+
+def test_stored_distinct_events_are_not_grouped_again(spark, events, scratch, capsys):
+    store = TableStore(spark, scratch)
+    engagement.store_distinct_events(store, events, "events")
+    capsys.readouterr()
+    out = engagement.distinct_events(store.read("events"), ["event_id", "user_id"])
+    out.explain()
+    assert "Aggregate" not in capsys.readouterr().out and out.count() == 50
