@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from saaslens.sources.tables import read_table
@@ -70,3 +71,22 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     ingest.process_batch(events, 0)  # the same batch again, as after a stop before the commit
     ingest.process_batch(events, 1)  # and the same rows delivered once more in a later batch
     _check(ingest, events.collect())
+
+
+def test_hourly_counts_follow_stored_events_after_a_stop(spark, scratch, monkeypatch):
+    events = read_table(spark, "product_events", f"{data_root()}/odd/product_events.parquet")
+    ingest = EventIngest(spark, os.path.join(scratch, "tables"))
+    write = ingest.store.write
+
+    def stops(df, name, **options):
+        if name.startswith("hourly"):
+            raise InterruptedError
+        return write(df, name, **options)
+
+    monkeypatch.setattr(ingest.store, "write", stops)
+    with pytest.raises(InterruptedError):
+        ingest.process_batch(events, 0)
+    assert ingest.events().count() == events.select("event_id").distinct().count()
+    monkeypatch.setattr(ingest.store, "write", write)
+    ingest.process_batch(events, 0)
+    _check(ingest, events.collect())
