@@ -27,6 +27,8 @@ from saaslens.llm.textops import chunks, keys, mix, shingle_sets, stored
 MINIMA = 128
 BAND_ROWS = 5
 BANDS = MINIMA // BAND_ROWS
+#: Orders of ids by which bands choose their pivots.
+PIVOT_ORDERS = 5
 #: How far below the threshold an estimate may lie for a pair to stay in a loose cluster.
 SLACK = 0.3
 #: Shingles and documents of one block of a loose cluster; a task holds two blocks.
@@ -96,15 +98,18 @@ def _similarity() -> F.Column:
 def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
     """``(a, b)``: representatives that share a band with a pivot and seem similar to it.
 
-    The pivot of a key is the member whose id has the smallest value once
-    combined with the key, so each band picks another member.
+    The pivot of a key is the member whose id comes first in one of a few
+    orders, which the bands take in turn. So a member has several pivots, but
+    the bands that a large group shares mostly pick the same ones.
     """
-    members = classes.select("id", F.explode("bands").alias("band"))
+    members = classes.select("id", F.posexplode("bands").alias("i", "band")).select(
+        "id", "band", F.xxhash64(F.col("i") % PIVOT_ORDERS).alias("order")
+    )
     pivots = (
-        members.groupBy("band")
-        .agg(F.min(F.col("id").bitwiseXOR(F.col("band"))).alias("low"), F.count("*").alias("n"))
+        members.groupBy("band", "order")
+        .agg(F.min(F.col("id").bitwiseXOR(F.col("order"))).alias("low"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("band", F.col("low").bitwiseXOR(F.col("band")).alias("b"))
+        .select("band", F.col("low").bitwiseXOR(F.col("order")).alias("b"))
     )
     pairs = members.join(pivots, "band").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     signed = [f"s{i}" for i in range(4)]

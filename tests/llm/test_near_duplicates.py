@@ -100,3 +100,14 @@ def test_long_chains_need_few_passes(spark, monkeypatch, end):
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(got) == 802 and {r.root for r in got} == {5}
     assert len(writes) - 2 <= 15
+
+
+def test_a_large_group_of_near_copies_gives_few_pairs(spark):
+    """Made-up representatives, nine tenths of which share each band."""
+    n = 200
+    keys = [(i + 1) * 0x1E3779B97F4A7C15 % 2**62 for i in range(neardup.BANDS)]
+    rows = [(i, [k if (i * 31 + j * 17) % 10 else k ^ (i + 1) << 32 for j, k in enumerate(keys)], 0, 0, 0, 0) for i in range(n)]
+    classes = spark.createDataFrame(rows, "id long, bands array<long>, s0 long, s1 long, s2 long, s3 long")
+    pairs = neardup._candidates(classes, 0.85)
+    assert {r.a for r in pairs.collect()} | {r.b for r in pairs.collect()} == set(range(n))
+    assert pairs.count() < 10 * n
