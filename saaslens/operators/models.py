@@ -130,6 +130,10 @@ def churn_labels(subscriptions: DataFrame, as_of, horizon_days: int = 90) -> Dat
     return churned.select("user_id").distinct().withColumn("label", F.lit(1.0))
 
 
+#: Tells Spark that there are two labels, also where all examples have the same one.
+BOTH_LABELS = {"ml_attr": {"name": "label", "type": "nominal", "vals": ["0", "1"]}}
+
+
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
@@ -155,7 +159,7 @@ def train_churn_model(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
     once first (:func:`saaslens.sources.store.cut_lineage`), so the
     optimiser's passes read stored rows instead of recomputing the joins.
     """
-    examples = cut_lineage(examples)
+    examples = cut_lineage(examples).withMetadata("label", BOTH_LABELS)
     train, test = holdout_split(examples)
     model = _pipeline().fit(train)
     scored = model.transform(test)
