@@ -30,6 +30,10 @@ SPACE = "▁"
 _NONE = np.int32(2**31 - 1)
 #: Words of more symbols are merged one by one.
 LONG_WORD = 300
+#: Words or pieces whose places are worked out at once.
+STEP = 20_000
+#: Text that a task encodes at once. Its words, merges and places take some seventy times that memory.
+CHUNK_BYTES = 1_000_000
 _ROUNDS = keys(4, 7)
 
 
@@ -179,9 +183,17 @@ def merge_word(table: PieceTable, symbols: np.ndarray, salt: np.uint64 | None, d
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The slices of ``data`` at ``starts`` with ``sizes``, one after the other."""
-    ends = np.cumsum(sizes)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
+    """The slices of ``data`` at ``starts`` with ``sizes``, one after the other.
+
+    The places to read take far more memory than what is read, so they are worked out for some slices at a time.
+    """
+    ends = np.append(0, np.cumsum(sizes))
+    out = np.empty(ends[-1], data.dtype)
+    for first in range(0, len(sizes), STEP):
+        own = slice(first, first + STEP)
+        begin, end = ends[first], ends[min(first + STEP, len(sizes))]
+        out[begin:end] = data[np.arange(begin, end) + np.repeat(starts[own] - ends[:-1][own], sizes[own])]
+    return out
 
 
 def _merge_all(table: PieceTable, symbols: np.ndarray, sizes: np.ndarray, words: np.ndarray, salt: np.ndarray | None, dropout: float):
@@ -203,7 +215,7 @@ def _merge_all(table: PieceTable, symbols: np.ndarray, sizes: np.ndarray, words:
             got, many = np.array(got, np.int32), np.array([len(got)])
         else:
             got, many, seen = _merge(table, _gather(symbols, first[own], sizes[own]), sizes[own], None if salt is None else salt[part], dropout)
-            met += [(part[rows], pair, column) for rows, pair, column in seen]
+            met += [(part[rows].astype(np.int32), pair, column.astype(np.int32)) for rows, pair, column in seen]
         pieces.append(got)
         starts[part], counts[part] = done + np.cumsum(many) - many, many
         done += len(got)
@@ -219,8 +231,8 @@ def _vary(word: np.ndarray, salt: np.ndarray, sizes: np.ndarray, met: list, drop
     many = np.bincount(owner, minlength=len(sizes))
     base = np.cumsum(many) - many
     varied = sizes[word] > LONG_WORD
-    for start in range(0, len(word), 200_000):
-        own = word[start : start + 200_000]
+    for start in range(0, len(word), STEP):
+        own = word[start : start + STEP]
         place = np.repeat(np.arange(len(own)), many[own])
         at = _gather(np.arange(len(pair)), base[own], many[own])
         skipped = _skipped(salt[start + place], pair[at], column[at], dropout)
@@ -275,7 +287,7 @@ def decode(table: PieceTable, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _encode_rows(model: bytes, seed: int, dropout: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = load_pieces(model)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             texts = batch.column("text")
             salts = mix(batch.column("_salt").to_numpy().view(np.uint64) + np.uint64(seed) * _ROUNDS[3])
             ids, offsets = encode(table, texts, salts, dropout)

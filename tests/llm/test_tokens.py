@@ -2,6 +2,7 @@
 
 import os
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -64,6 +65,20 @@ def test_every_place_is_cut_anew_and_as_one_by_one():
     assert len(cuts) > 24
 
 
+def test_encoding_a_large_batch_takes_little_memory():
+    """Made-up texts, most of whose words occur once."""
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    pieces.load_pieces(model)
+    texts = [" ".join(f"word{i * 7919 + j * 104729:x}" for j in range(500)) for i in range(800)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "_salt": list(range(len(texts)))})
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in pieces._encode_rows(model, 1, 0.1)(iter([batch])) if all(out.column("lossless").to_pylist()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 150_000_000
+
+
 def test_a_very_long_word_takes_little_time():
     with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
         table = pieces.load_pieces(file.read())
