event_sessions: shuffle events once, by user

Symptom: event_sessions moved about four times as many bytes between tasks as it read.
Evidence: On 10.4 million events (0.12 GB), the shuffle by user and hour wrote 242 MB; the parts of sessions found there were nearly as many as the events, and their shuffle by user wrote another 225 MB.
Fix: Events go straight to the task of their user, where one sort finds copies and sessions. Only users with over 50,000 events are still dealt out by hour and joined afterwards. A count of events per user, which reads one more column scan, finds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 956 s, shuffle 4.95 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 2.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 386 -> 84 MB; at 6 GB of input CPU 7212 -> 4459 s, shuffle 29.69 -> 13.44 GB, spill 0.00 -> 0.03 GB, read 7.03 -> 16.15 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 1845 -> 538 MB; with hot keys, at 1 GB of input CPU 1266 -> 914 s, shuffle 4.46 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.64 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 285 -> 84 MB.

@@ -22,13 +22,15 @@ from saaslens.functions.dates import (
 )
 from saaslens.functions.history import latest_segments
 from saaslens.functions.rounding import half_up_ratio, pct
-from saaslens.functions.spread import pieces, spread, spread_in_order
+from saaslens.functions.spread import LEAST_ROWS, pieces, spread, spread_in_order
 from saaslens.functions.sqltext import LATEST_CTE, half_up_sql, pct_sql
 from saaslens.sources.store import TableStore
 
 ACTIVATION_EVENTS = ("create_project", "invite_teammate")
 ACTIVATION_DAYS = 14
 SESSION_GAP_MINUTES = 30
+#: Most events of a user that go to one task: a fifth of the rows that are worth a task of their own.
+BUSY_EVENTS = LEAST_ROWS // 5
 USAGE_MONTHS = 18
 #: Mark of the id column in a table without copies; Parquet files keep it.
 ONCE = "once"
@@ -301,34 +303,57 @@ def feature_adoption(users: DataFrame, product_events: DataFrame) -> DataFrame:
 def event_sessions(product_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Split each user's events into sessions broken by more than ``gap_minutes``.
 
-    Events are dealt out by user and hour, where copies meet too, and
-    collapsed there into the parts of sessions that lie in that hour. Only
-    these parts, whose number the calendar bounds, are ordered per user to
-    join them across hours.
+    Events are dealt out by user, where copies meet too, and leave that task
+    as whole sessions. Only users with more than ``BUSY_EVENTS`` events, such
+    as an integration account, are too much for one task: theirs are dealt
+    out by user and hour, and the parts of sessions found there, whose number
+    the calendar bounds, are joined across hours.
     """
     gap_us = gap_minutes * 60 * 1_000_000
 
     def starts(previous_end, start):
         return F.when(micros_between(previous_end, start) <= gap_us, 0).otherwise(1)
 
-    columns = ["event_id", "user_id", "event_timestamp", "event_type", hour_start("event_timestamp").alias("_hour")]
-    n = pieces(product_events.count())
-    events = product_events.where(F.col("user_id").isNotNull()).select(*columns).repartition(n, "user_id", "_hour").distinct()
-    in_hour = Window.partitionBy("user_id", "_hour").orderBy("event_timestamp", "event_id")
-    parts = (
-        events.withColumn("_new", starts(F.lag("event_timestamp").over(in_hour), F.col("event_timestamp")))
-        .withColumn("_part", F.sum("_new").over(in_hour))
-        .groupBy("user_id", "_hour", "_part")
-        .agg(
-            F.min("event_timestamp").alias("_start"),
-            F.max("event_timestamp").alias("_end"),
-            F.count(F.lit(1)).alias("_events"),
-            F.collect_set("event_type").alias("_types"),
+    def runs(events, *keys):
+        in_order = Window.partitionBy(*keys).orderBy("event_timestamp", "event_id")
+        event = F.struct("event_timestamp", "event_id", "event_type")
+        previous = F.lag(event).over(in_order.orderBy("event_timestamp", "event_id", "event_type"))
+        return (
+            events.withColumn("_copy", previous.eqNullSafe(event))
+            .where(~F.col("_copy"))
+            .withColumn("_new", starts(F.lag("event_timestamp").over(in_order), F.col("event_timestamp")))
+            .withColumn("_run", F.sum("_new").over(in_order))
+            .groupBy(*keys, "_run")
+            .agg(
+                F.min("event_timestamp").alias("_start"),
+                F.max("event_timestamp").alias("_end"),
+                F.count(F.lit(1)).alias("_events"),
+                F.collect_set("event_type").alias("_types"),
+            )
         )
+
+    known = product_events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_timestamp", "event_type")
+    is_busy = F.col("count") > BUSY_EVENTS
+    total, busy_total, busy = (
+        known.groupBy("user_id").count()
+        .agg(F.sum("count"), F.sum(F.when(is_busy, F.col("count"))), F.collect_list(F.when(is_busy, F.col("user_id"))))
+        .first()
     )
+    sessions = runs(known.where(~F.col("user_id").isin(busy)).repartition(pieces(total or 0), "user_id"), "user_id").select(
+        "user_id",
+        F.col("_start").alias("session_start"),
+        F.col("_end").alias("session_end"),
+        F.col("_events").alias("events"),
+        F.size("_types").cast("bigint").alias("distinct_event_types"),
+    )
+    if not busy:
+        return sessions
+    n = pieces(busy_total)
+    by_hour = known.where(F.col("user_id").isin(busy)).withColumn("_hour", hour_start("event_timestamp"))
     in_user = Window.partitionBy("user_id").orderBy("_start")
-    return (
-        parts.repartition(n, "user_id")
+    return sessions.unionByName(
+        runs(by_hour.repartition(n, "user_id", "_hour"), "user_id", "_hour")
+        .repartition(n, "user_id")
         .withColumn("_new", starts(F.lag("_end").over(in_user), F.col("_start")))
         .withColumn("_session", F.sum("_new").over(in_user))
         .select("*", F.posexplode_outer("_types").alias("_i", "_type"))

@@ -55,6 +55,12 @@ def test_sessions_deal_events_out_first(events, capsys):
     assert sum(r.events for r in out.collect()) == 50
 
 
+def test_events_are_shuffled_once_to_form_sessions(events, capsys):
+    capsys.readouterr()
+    engagement.event_sessions(events).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_key_check_deals_keys_out_first(events, capsys):
     out = quality._key_violations(events, "product_events", "event_id")
     assert not grouped_before_shuffle(out, capsys)

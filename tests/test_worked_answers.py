@@ -165,3 +165,22 @@ def test_sessions_join_across_hours(spark):
     assert sorted(map(tuple, out.collect())) == [
         (1, at(9, 50), at(10, 20), 2, 2), (1, at(10, 51), at(11, 10), 2, 2), (1, at(11, 41), at(11, 41), 1, 1),
     ]
+
+
+@pytest.mark.parametrize("most", [0, 3, 100])
+def test_sessions_of_busy_users_equal_those_of_others(spark, monkeypatch, most):
+    monkeypatch.setattr(engagement, "BUSY_EVENTS", most)
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    # Made up for the test: copies, one id with two types, and events without user, type or time.
+    rows = [
+        (1, 1, at(9, 50), "login"), (2, 1, at(10, 20), None), (3, 1, at(10, 20), "login"), (3, 1, at(10, 20), "comment"),
+        (4, 1, at(10, 51), None), (5, None, at(10, 52), "login"), (6, 2, None, "login"), (7, 2, at(23, 45), "login"),
+    ]
+    out = engagement.event_sessions(spark.createDataFrame([(*row, "core") for row in rows * 2], SCHEMAS["product_events"]))
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        (1, at(10, 51), at(10, 51), 1, 0), (1, at(9, 50), at(10, 20), 4, 2), (2, None, None, 1, 1), (2, at(23, 45), at(23, 45), 1, 1),
+    ]
+
+
+def test_no_events_make_no_sessions(spark):
+    assert engagement.event_sessions(spark.createDataFrame([], SCHEMAS["product_events"])).collect() == []
