streaming_event_ingest: shuffle a later batch once to find known events

Symptom: The cost of streaming_event_ingest grew faster than its input once the files came in more than one batch.
Evidence: To list the months of a batch, its copies were removed first, with a shuffle of their own; they were then removed again and the batch shuffled once more for the comparison with stored events. 743,898 events in 1 batch shuffled 21 MB; 4.5 million in 6 batches shuffled 302 MB, a growth power of 1.49. One batch alone grows in proportion: power 0.93 for CPU and shuffle.
Fix: Months and the range of ids are read from the batch as it comes, and one shuffle by month and id serves for the copies and the comparison. Stored events outside that range are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 925 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 7.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6644 -> 5297 s, shuffle 39.92 -> 23.37 GB, spill 0.00 -> 0.00 GB, read 78.61 -> 51.75 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 942 -> 890 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -47,14 +47,19 @@ def last_per_key(batch: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in cols if c != key])
 
 
-def one_per_key(batch: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+def one_per_key(batch: DataFrame, key: str, within: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL key of a batch whose rows with equal keys are copies.
 
     A task gets a range of keys, which it sorts once to find the copies. Rows
     are ordered by the columns ``within`` first, in which copies agree too.
+    Keys in ``known``, which has the same columns, are left out. Rows are then
+    dealt out by hash, so that one shuffle serves for the copies and the join.
     """
     order = [*within, key]
-    return spread_in_order(batch.where(F.col(key).isNotNull()), *order).dropDuplicates(order)
+    filled = batch.where(F.col(key).isNotNull())
+    if known is None:
+        return spread_in_order(filled, *order).dropDuplicates(order)
+    return filled.repartition(*order).dropDuplicates(order).join(known, order, "left_anti")
 
 
 def upsert(spark: SparkSession, root: str, name: str, incoming: DataFrame, key: str, partition_by=None) -> DataFrame:

@@ -35,22 +35,12 @@ EVENTS = "events"
 HOURLY = "hourly_increments"
 ACTIVE_PAIRS = "active_pairs"
 DAILY = "daily_increments"
-#: Columns of the tables that later batches are compared with, and what tells their rows apart within a month.
+#: Columns of the tables that later batches are compared with, and those that tell their rows apart, month first.
 STORED = {
     EVENTS: StructType([*PRODUCT_EVENTS.fields]).add("event_month", "date"),
     ACTIVE_PAIRS: StructType().add("activity_date", "date").add("user_id", "long").add("activity_month", "date"),
 }
-KEYS = {EVENTS: ["event_id"], ACTIVE_PAIRS: ["activity_date", "user_id"]}
-
-
-def _months_of(df: DataFrame, column: str) -> list:
-    """The distinct months in ``df[column]``.
-
-    At most one value per calendar month, so the list is small.  Stored rows
-    are ordered by month, so a filter on the list skips most of them by the
-    statistics of their files before the anti-join.
-    """
-    return [r[0] for r in df.select(column).distinct().collect()]
+KEYS = {EVENTS: ["event_month", "event_id"], ACTIVE_PAIRS: ["activity_month", "activity_date", "user_id"]}
 
 
 def process_files(
@@ -84,30 +74,39 @@ class EventIngest:
         paths = [p for p in self.store.committed_paths(kind) if before is None or p.split("/")[-2] < before]
         return self.spark.read.schema(STORED[kind]).parquet(*paths) if paths else self.spark.createDataFrame([], STORED[kind])
 
-    def _add(self, kind: str, version: str, rows: DataFrame, month: str) -> None:
-        """Store those of ``rows`` that no earlier batch has."""
+    def _known(self, kind: str, version: str, rows: DataFrame) -> DataFrame | None:
+        """Keys of earlier batches that ``rows`` can repeat; None if no earlier batch has rows.
+
+        They lie in the same months, which are few, and in the same range of
+        the next key. Stored rows are ordered by these, so the statistics of
+        their files skip most others.
+        """
         earlier = self._stored(kind, before=version)
-        if not earlier.isEmpty():
-            keys = [month, *KEYS[kind]]
-            known = earlier.where(F.col(month).isin(_months_of(rows, month)))
-            rows = rows.join(known.select(*keys), keys, "left_anti")
-        self.store.write(rows, f"{kind}/{version}")
+        if earlier.isEmpty():
+            return None
+        month, key, *_ = KEYS[kind]
+        months, first, last = rows.agg(F.collect_set(month), F.min(key), F.max(key)).first()
+        return earlier.where(F.col(month).isin(months) & F.col(key).between(first, last)).select(KEYS[kind])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:012d}"
         done = {kind: self.store.exists(f"{kind}/{version}") for kind in (EVENTS, HOURLY, ACTIVE_PAIRS, DAILY)}
         if not done[EVENTS]:
             dated = batch.withColumn("event_month", month_start("event_timestamp"))
-            self._add(EVENTS, version, one_per_key(dated, "event_id", within=["event_month"]), "event_month")
+            fresh = one_per_key(dated, "event_id", within=["event_month"], known=self._known(EVENTS, version, dated))
+            self.store.write(fresh, f"{EVENTS}/{version}")
         events = self.store.read(f"{EVENTS}/{version}", schema=STORED[EVENTS])
         if not done[HOURLY]:
             hourly = events.groupBy(hour_start("event_timestamp").alias("event_hour"), "event_type")
             self.store.write(hourly.agg(F.count(F.lit(1)).alias("events")), f"{HOURLY}/{version}")
         day = F.to_date("event_timestamp").alias("activity_date")
         if not done[ACTIVE_PAIRS]:
-            known = events.where(F.col("user_id").isNotNull()).select(day, "user_id")
-            pairs = spread_in_order(known, "activity_date", "user_id").distinct()
-            self._add(ACTIVE_PAIRS, version, pairs.withColumn("activity_month", month_start("activity_date")), "activity_month")
+            active = events.where(F.col("user_id").isNotNull()).select(day, "user_id", F.col("event_month").alias("activity_month"))
+            pairs = spread_in_order(active, "activity_date", "user_id").distinct()
+            known = self._known(ACTIVE_PAIRS, version, active)
+            if known is not None:
+                pairs = pairs.join(known, KEYS[ACTIVE_PAIRS], "left_anti")
+            self.store.write(pairs, f"{ACTIVE_PAIRS}/{version}")
         if not done[DAILY]:
             pairs = self.store.read(f"{ACTIVE_PAIRS}/{version}", schema=STORED[ACTIVE_PAIRS])
             per_day_users = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users"))

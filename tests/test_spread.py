@@ -73,6 +73,14 @@ def test_clean_events_are_dealt_out_first(events, capsys):
     assert out.count() == 50
 
 
+def test_events_are_shuffled_once_to_find_copies_and_known_events(events, capsys):
+    out = maintain.one_per_key(events, "event_id", known=events.where("event_id < 20").select("event_id"))
+    capsys.readouterr()
+    out.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # the events, and the known ids
+    assert sorted(r.event_id for r in out.collect()) == [*range(20, 50)]
+
+
 def test_a_batch_of_events_is_stored_and_not_held(events, scratch, monkeypatch):
     monkeypatch.setattr(type(events), "persist", None)
     ingest = EventIngest(events.sparkSession, scratch)

@@ -3,12 +3,14 @@ checked against counts computed in Python from the distinct events."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from saaslens.sources.schemas import PRODUCT_EVENTS
 from saaslens.sources.tables import read_table
 from saaslens.streaming.ingest import EventIngest
 from tests.conftest import data_root
@@ -73,6 +75,16 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     _check(ingest, events.collect())
 
 
+def test_copies_are_known_however_late_they_come(spark, scratch):
+    # Made up for the test: ids don't follow time, and copies come in every later batch.
+    rows = [(i * 37 % 100, i % 5 or None, dt.datetime(2026, 1 + i % 3, 1 + i % 28, i % 24), "login", "core") for i in range(100)]
+    ingest = EventIngest(spark, os.path.join(scratch, "tables"))
+    batches = [rows[:40], rows[30:70] + rows[:3], [], [(None, 1, dt.datetime(2026, 1, 1), "login", "core")], rows[60:] + rows[::9]]
+    for k, batch in enumerate(batches):
+        ingest.process_batch(spark.createDataFrame(batch, PRODUCT_EVENTS), k)
+    _check(ingest, spark.createDataFrame(rows, PRODUCT_EVENTS).collect())
+
+
 def test_hourly_counts_follow_stored_events_after_a_stop(spark, scratch, monkeypatch):
     events = read_table(spark, "product_events", f"{data_root()}/odd/product_events.parquet")
     ingest = EventIngest(spark, os.path.join(scratch, "tables"))
