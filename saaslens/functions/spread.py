streaming_active_users_daily: take events per day from the hourly counts

Symptom: streaming_active_users_daily read the events of a batch several times for one small table.
Evidence: After a batch was stored, its events were scanned five times: for the hourly counts, to count them, to find ranges of days, to list the active users, and once more to count events per day.
Fix: Events per day are summed from the stored hourly counts, which also tell how many events there are, so two of the five scans are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 842 s, shuffle 3.00 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 6141 -> 4918 s, shuffle 39.92 -> 23.37 GB, spill 0.00 -> 0.00 GB, read 68.69 -> 41.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 845 -> 840 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 6.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,6 +28,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(pieces(df.count()), *keys)
 
 
-def spread_in_order(df: DataFrame, *keys: str) -> DataFrame:
-    """As :func:`spread`, with a range of ``keys`` in each piece, so that a stored table keeps similar rows together."""
-    return df.repartitionByRange(pieces(df.count()), *keys)
+def spread_in_order(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """As :func:`spread`, with a range of ``keys`` in each piece, so that a stored table keeps similar rows together.
+
+    ``rows`` is their number, if it is known already.
+    """
+    return df.repartitionByRange(pieces(df.count() if rows is None else rows), *keys)

@@ -11,10 +11,11 @@ than executor memory, and no watermark ever drops a late row.
 
 The stored events of a batch then feed two small running tables: counts per
 (hour, event type) and, through a table of distinct (day, user) pairs,
-active users per day.  Every table is committed whole under the batch id,
-and a batch that runs again only adds the tables that it lacks.  So a stop at
-any point, followed by a restart from the stream checkpoint, neither loses
-nor double-counts a row.
+active users per day.  Events per day are summed from the hourly counts, so
+the stored events aren't read again for them.  Every table is committed whole
+under the batch id, and a batch that runs again only adds the tables that it
+lacks.  So a stop at any point, followed by a restart from the stream
+checkpoint, neither loses nor double-counts a row.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ STORED = {
     ACTIVE_PAIRS: StructType().add("activity_date", "date").add("user_id", "long").add("activity_month", "date"),
 }
 KEYS = {EVENTS: ["event_month", "event_id"], ACTIVE_PAIRS: ["activity_month", "activity_date", "user_id"]}
+HOURLY_COUNTS = "event_hour timestamp_ntz, event_type string, events bigint"
 
 
 def process_files(
@@ -99,10 +101,12 @@ class EventIngest:
         if not done[HOURLY]:
             hourly = events.groupBy(hour_start("event_timestamp").alias("event_hour"), "event_type")
             self.store.write(hourly.agg(F.count(F.lit(1)).alias("events")), f"{HOURLY}/{version}")
-        day = F.to_date("event_timestamp").alias("activity_date")
+        counts = self.store.read(f"{HOURLY}/{version}", schema=HOURLY_COUNTS)
         if not done[ACTIVE_PAIRS]:
-            active = events.where(F.col("user_id").isNotNull()).select(day, "user_id", F.col("event_month").alias("activity_month"))
-            pairs = spread_in_order(active, "activity_date", "user_id").distinct()
+            day, month = F.to_date("event_timestamp").alias("activity_date"), F.col("event_month").alias("activity_month")
+            active = events.where(F.col("user_id").isNotNull()).select(day, "user_id", month)
+            total = counts.agg(F.sum("events")).first()[0] or 0
+            pairs = spread_in_order(active, "activity_date", "user_id", rows=total).distinct()
             known = self._known(ACTIVE_PAIRS, version, active)
             if known is not None:
                 pairs = pairs.join(known, KEYS[ACTIVE_PAIRS], "left_anti")
@@ -110,7 +114,7 @@ class EventIngest:
         if not done[DAILY]:
             pairs = self.store.read(f"{ACTIVE_PAIRS}/{version}", schema=STORED[ACTIVE_PAIRS])
             per_day_users = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("new_users"))
-            per_day_events = events.groupBy(day).agg(F.count(F.lit(1)).alias("events"))
+            per_day_events = counts.groupBy(F.to_date("event_hour").alias("activity_date")).agg(F.sum("events").alias("events"))
             daily = per_day_events.join(per_day_users, "activity_date", "full").fillna(0, ["events", "new_users"])
             self.store.write(daily, f"{DAILY}/{version}")
 
@@ -129,7 +133,7 @@ class EventIngest:
 
     def hourly_counts(self) -> DataFrame:
         """Events per (event_hour, event_type) over everything ingested."""
-        increments = self._increments(HOURLY, "event_hour timestamp_ntz, event_type string, events bigint")
+        increments = self._increments(HOURLY, HOURLY_COUNTS)
         return increments.groupBy("event_hour", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
 
     def daily_active_users(self) -> DataFrame:

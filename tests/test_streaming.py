@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saaslens.sources.schemas import PRODUCT_EVENTS
+from saaslens.sources.store import TableStore
 from saaslens.sources.tables import read_table
 from saaslens.streaming.ingest import EventIngest
 from tests.conftest import data_root
@@ -85,6 +86,21 @@ def test_copies_are_known_however_late_they_come(spark, scratch):
     _check(ingest, spark.createDataFrame(rows, PRODUCT_EVENTS).collect())
 
 
+def test_daily_counts_are_made_without_reading_events_again(spark, scratch, monkeypatch):
+    ingest, write, read = EventIngest(spark, os.path.join(scratch, "tables")), TableStore.write, {}
+
+    def noted(store, df, name, **options):
+        read[name.split("/")[0]] = {path.split("/tables/")[1].split("/")[0] for path in df.inputFiles()}
+        return write(store, df, name, **options)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    # Made up for the test: an event without user and one without time.
+    rows = [(1, 1, dt.datetime(2026, 1, 1, 5), "login", "core"), (2, None, dt.datetime(2026, 1, 1, 6), "login", "core"), (3, 1, None, "login", "core")]
+    ingest.process_batch(spark.createDataFrame(rows, PRODUCT_EVENTS), 0)
+    assert read["daily_increments"] == {"active_pairs", "hourly_increments"}
+    assert sorted(map(tuple, ingest.daily_active_users().collect()), key=str) == [(None, 1, 1), (dt.date(2026, 1, 1), 1, 2)]
+
+
 def test_hourly_counts_follow_stored_events_after_a_stop(spark, scratch, monkeypatch):
     events = read_table(spark, "product_events", f"{data_root()}/odd/product_events.parquet")
     ingest = EventIngest(spark, os.path.join(scratch, "tables"))
